@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.plans import marts, staging
 from larder.plans.layers import detail_from_feeds
@@ -185,3 +186,133 @@ def courier_ledger_as_written(spark: SparkSession, source_dir: str) -> DataFrame
     d = _detail(spark, source_dir)
     return marts.courier_ledger_as_written(d.dim_couriers, d.dim_orders, d.fact_product_sales,
                                            d.dim_deliveries)
+
+
+# --- loads with cursors ---------------------------------------------------------
+
+def _store(spark: SparkSession, label: str):
+    from larder.operators.store import TableStore
+    from larder.session import run_dir
+    return TableStore(spark, run_dir(spark, label))
+
+
+def _runs_frame(spark: SparkSession, reports, schema: str, cursor_cols) -> DataFrame:
+    rows = [(r.run, r.rows, *cursor_cols(r.cursor)) for r in reports]
+    return spark.createDataFrame(rows, schema)
+
+
+def scan_after_id(spark: SparkSession, source_dir: str, cursor: int = -1, limit: int = 100_000) -> DataFrame:
+    from larder.operators.incremental import scan_after_id as scan
+    return scan(Feeds.read(spark, source_dir).bonus_outbox, cursor, limit)
+
+
+def scan_after_ts(spark: SparkSession, source_dir: str, cursor_ts: dt.datetime = dt.datetime(2022, 1, 1),
+                  cursor_id: str = "", limit: int = 10_000) -> DataFrame:
+    from larder.operators.incremental import scan_after_ts as scan
+    docs = Feeds.read(spark, source_dir).order_docs.select("_id", "update_ts", "final_status", "date")
+    return scan(docs, cursor_ts, cursor_id, limit)
+
+
+def outbox_catch_up(spark: SparkSession, source_dir: str, limit: int = 100_000) -> DataFrame:
+    """Stage the outbox in limited runs from an empty cursor; one row per run."""
+    from larder.plans import loads
+    store = _store(spark, "outbox-catch-up")
+    reports = loads.catch_up(loads.events_feed(limit), store, Feeds.read(spark, source_dir).bonus_outbox)
+    return _runs_frame(spark, reports, "run int, rows long, cursor long", lambda c: (c,))
+
+
+def order_docs_catch_up(spark: SparkSession, source_dir: str, limit: int = 10_000) -> DataFrame:
+    """Stage order documents in limited runs on an (update_ts, _id) cursor; one row per run."""
+    from larder.plans import loads
+    store = _store(spark, "order-docs-catch-up")
+    reports = loads.catch_up(loads.orders_feed(limit), store, Feeds.read(spark, source_dir).order_docs)
+    return _runs_frame(spark, reports, "run int, rows long, cursor_ts timestamp_ntz, cursor_id string",
+                       lambda c: (c[0], c[1] or None))
+
+
+def restart_after_failed_cursor_write(spark: SparkSession, source_dir: str, limit: int = 100_000,
+                                      failing_run: int = 1) -> DataFrame:
+    """Outbox load whose run ``failing_run`` dies between data and cursor write,
+    restarted from the stored cursor; returns the staged events afterwards."""
+    from larder import schemas
+    from larder.operators.store import TableStore
+    from larder.plans import loads
+    store = _store(spark, "restart-after-failure")
+    source = Feeds.read(spark, source_dir).bonus_outbox
+    feed = loads.events_feed(limit)
+    for run in range(1, failing_run + 1):
+        try:
+            if feed.run(store, source, fail_before_cursor=(run == failing_run)).rows == 0:
+                break
+        except loads.CursorWriteFailed:
+            break
+    restarted = TableStore(spark, store.root)
+    loads.catch_up(feed, restarted, source)
+    return restarted.read("stg_events", schemas.STG_EVENTS)
+
+
+def load_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cursor of every relational and document feed after staging each to the end."""
+    from larder.plans import loads
+    store = _store(spark, "load-cursors")
+    f = Feeds.read(spark, source_dir)
+    for feed, source in [(loads.ranks_feed(), f.loyalty_ranks), (loads.bonus_users_feed(), f.loyalty_users),
+                         (loads.events_feed(), f.bonus_outbox), (loads.restaurants_feed(), f.restaurant_docs),
+                         (loads.users_feed(), f.user_docs), (loads.orders_feed(), f.order_docs)]:
+        loads.catch_up(feed, store, source)
+    return loads.cursor_states(store)
+
+
+def record_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans import loads
+    return loads.sync_states(Feeds.read(spark, source_dir).api_pages)
+
+
+def upsert(spark: SparkSession, source_dir: str, cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Staged orders before ``cut`` merged with the newest later version of each order."""
+    from larder.operators.merge import upsert as merge
+    docs = Feeds.read(spark, source_dir).order_docs
+    moment = F.lit(cut).cast("timestamp_ntz")
+    target = staging.stage_order_docs(docs.where(F.col("update_ts") < moment))
+    batch = staging.stage_order_docs(docs.where(F.col("update_ts") >= moment))
+    return merge(target, batch, "object_id")
+
+
+# --- two-run refreshes -----------------------------------------------------------
+
+def orders_incremental(spark: SparkSession, source_dir: str,
+                       cut: dt.datetime = dt.datetime(2023, 2, 1)) -> DataFrame:
+    from larder.plans.incremental import orders_two_runs
+    return orders_two_runs(Feeds.read(spark, source_dir), cut)
+
+
+def fact_sales_incremental(spark: SparkSession, source_dir: str,
+                           cut: dt.datetime = dt.datetime(2023, 2, 1)) -> DataFrame:
+    from larder.plans.incremental import facts_two_runs
+    return facts_two_runs(Feeds.read(spark, source_dir), cut)
+
+
+def settlement_incremental(spark: SparkSession, source_dir: str,
+                           cut: dt.datetime = dt.datetime(2023, 2, 15)) -> DataFrame:
+    from larder.plans.incremental import settlement_two_runs
+    from larder.session import shared_dir
+    shared_dir(spark)
+    return settlement_two_runs(Feeds.read(spark, source_dir), cut)
+
+
+def settlement_backfill(spark: SparkSession, source_dir: str,
+                        cut: dt.datetime = dt.datetime(2023, 2, 15),
+                        since: dt.date = dt.date(2023, 2, 1)) -> DataFrame:
+    from larder.plans.incremental import settlement_two_runs
+    from larder.session import shared_dir
+    shared_dir(spark)
+    feeds = Feeds.read(spark, source_dir)
+    mart = settlement_two_runs(feeds, cut)
+    d = detail_from_feeds(feeds)
+    return marts.settlement_backfill(mart, d.dim_restaurants, d.dim_orders, d.fact_product_sales, since)
+
+
+def courier_ledger_merge(spark: SparkSession, source_dir: str,
+                         cut: dt.datetime = dt.datetime(2023, 2, 1)) -> DataFrame:
+    from larder.plans.incremental import ledger_two_runs
+    return ledger_two_runs(Feeds.read(spark, source_dir), cut)

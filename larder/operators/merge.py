@@ -31,7 +31,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> Dat
     batch lacks are kept as they are.
     """
     keys = _cols(key)
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    kept = target.join(batch.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -43,7 +43,7 @@ def upsert_newer(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
     both = (target.withColumn("_side", F.lit(0))
             .unionByName(batch.select(*target.columns).withColumn("_side", F.lit(1))))
     ordering = [F.col(c).desc_nulls_last() for c in order] + [F.col("_side").asc()]
-    return last_write_wins(both, keys, ordering).drop("_side")
+    return last_write_wins(both, keys, ordering).select(*target.columns)
 
 
 def hash_ids(df: DataFrame, key: str | Sequence[str], name: str = "id") -> DataFrame:

@@ -59,10 +59,16 @@ class Staged:
 
 
 class DetailLayer:
-    def __init__(self, staged: Staged, ids: IdSource = hashed, require_courier: bool = True):
+    def __init__(self, staged: Staged, ids: IdSource = hashed, require_courier: bool = True,
+                 orders_to_check: DataFrame | None = None, events_to_read: DataFrame | None = None):
+        """``orders_to_check`` (object_id) limits which staged orders the order checks
+        see; ``events_to_read`` replaces the staged events the fact reads. Every
+        dimension is still built from all staged rows."""
         self.staged = staged
         self.ids = ids
         self.require_courier = require_courier
+        self.orders_to_check = orders_to_check
+        self.events_to_read = events_to_read
 
     # --- users, restaurants, products -----------------------------------------
 
@@ -207,7 +213,10 @@ class DetailLayer:
 
     @cached_property
     def _order_checks(self) -> DataFrame:
-        o = self._order_docs.withColumn("order_ts", parse_second_text(F.col("date")))
+        o = self._order_docs
+        if self.orders_to_check is not None:
+            o = o.join(self.orders_to_check.select("object_id"), "object_id", "left_semi")
+        o = o.withColumn("order_ts", parse_second_text(F.col("date")))
         restaurants = self.dim_restaurants.select(
             F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
         times = self.dim_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
@@ -247,7 +256,8 @@ class DetailLayer:
     @cached_property
     def _payment_lines(self) -> DataFrame:
         """Every payment line of parseable bonus transactions, checked, with its first failure."""
-        ev = (self.staged.events.where(F.col("event_type") == EVENT_TYPE)
+        events = self.staged.events if self.events_to_read is None else self.events_to_read
+        ev = (events.where(F.col("event_type") == EVENT_TYPE)
               .select(F.col("id").alias("event_id"), J.parse_json_text(F.col("event_value")).alias("v"))
               .where(F.col("v").isNotNull()))
         lines = ev.select("event_id",
@@ -278,19 +288,15 @@ class DetailLayer:
     def _kept_lines(self) -> DataFrame:
         return self._payment_lines.where(F.col("reason").isNull())
 
+    @cached_property
+    def winning_lines(self) -> DataFrame:
+        """Per (product, order), the kept line with the greatest event id, then the later position."""
+        return last_write_wins(self._kept_lines, ["product_key", "order_key"],
+                               [F.col("event_id").desc(), F.col("position").desc()])
+
     @cached_property
     def fact_product_sales(self) -> DataFrame:
-        winners = last_write_wins(self._kept_lines, ["product_key", "order_key"],
-                                  [F.col("event_id").desc(), F.col("position").desc()])
-        price = money(F.col("price_raw"))
-        zero = F.lit(Decimal("0.00"))
-        return winners.select(
-            "product_key", "order_key", "product_id", "order_id", "count",
-            price.alias("price"),
-            money(F.col("count").cast("decimal(10,0)") * price).alias("total_sum"),
-            F.coalesce(money(F.col("bonus_payment_raw")), zero).cast(schemas.MONEY).alias("bonus_payment"),
-            F.coalesce(money(F.col("bonus_grant_raw")), zero).cast(schemas.MONEY).alias("bonus_grant"),
-            "event_id")
+        return fact_columns(self.winning_lines)
 
     @cached_property
     def fact_orphans(self) -> DataFrame:
@@ -329,3 +335,16 @@ class DetailLayer:
         ]
         return (j.withColumn("problem", first_failure(rules)).where(F.col("problem").isNotNull())
                 .select("delivery_id", "order_key", "courier_id", "problem"))
+
+
+def fact_columns(lines: DataFrame) -> DataFrame:
+    """Typed fact rows from checked payment lines: money rounded to cents, total = count x price."""
+    price = money(F.col("price_raw"))
+    zero = F.lit(Decimal("0.00")).cast(schemas.MONEY)
+    return lines.select(
+        "product_key", "order_key", "product_id", "order_id", "count",
+        price.alias("price"),
+        money(F.col("count").cast("decimal(10,0)") * price).alias("total_sum"),
+        F.coalesce(money(F.col("bonus_payment_raw")), zero).alias("bonus_payment"),
+        F.coalesce(money(F.col("bonus_grant_raw")), zero).alias("bonus_grant"),
+        "event_id")
