@@ -316,3 +316,9 @@ def courier_ledger_merge(spark: SparkSession, source_dir: str,
                          cut: dt.datetime = dt.datetime(2023, 2, 1)) -> DataFrame:
     from larder.plans.incremental import ledger_two_runs
     return ledger_two_runs(Feeds.read(spark, source_dir), cut)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every layer from the raw feeds into an empty warehouse; rows per written table."""
+    from larder.plans.warehouse import Warehouse
+    return Warehouse(_store(spark, "warehouse")).refresh(Feeds.read(spark, source_dir))

@@ -41,6 +41,8 @@ def write_cursor(store: TableStore, workflow_key: str, settings: dict) -> None:
     """Upsert one workflow key's settings into the cursor table."""
     spark = store.spark
     text = json.dumps(settings, sort_keys=True, default=str)
+    if _all_cursors(store).get(workflow_key) == json.loads(text):
+        return
     batch = spark.createDataFrame([(workflow_key, text)], schemas.CURSORS)
     store.write(CURSORS, upsert(store.read(CURSORS, schemas.CURSORS), batch, "workflow_key"))
     _all_cursors(store)[workflow_key] = json.loads(text)
