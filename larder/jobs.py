@@ -322,3 +322,35 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every layer from the raw feeds into an empty warehouse; rows per written table."""
     from larder.plans.warehouse import Warehouse
     return Warehouse(_store(spark, "warehouse")).refresh(Feeds.read(spark, source_dir))
+
+
+def late_orders_unsettled(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.reports import late_orders_unsettled as report
+    return report(_detail(spark, source_dir))
+
+
+# --- streams ------------------------------------------------------------------------
+
+def stream_outbox_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.streaming import jobs as streams
+    return streams.stream_outbox_upsert(spark, source_dir)
+
+
+def stream_order_docs_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.streaming import jobs as streams
+    return streams.stream_order_docs_upsert(spark, source_dir)
+
+
+def stream_delivery_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.streaming import jobs as streams
+    return streams.stream_delivery_pages(spark, source_dir)
+
+
+def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.streaming import jobs as streams
+    return streams.stream_product_sales(spark, source_dir)
+
+
+def stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.streaming import jobs as streams
+    return streams.stream_settlement(spark, source_dir)

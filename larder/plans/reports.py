@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.plans import staging
@@ -22,3 +22,36 @@ def deliveries_per_restaurant(api_pages: DataFrame) -> DataFrame:
             .select("restaurant_id",
                     F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
                     F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries")))
+
+
+def late_orders_unsettled(detail) -> DataFrame:
+    """Settled-kind orders (CLOSED, with facts) that an incremental settlement run
+    continuously would miss: when the order became complete in the warehouse
+    (its final version, its payment events and its delivery all staged), a later
+    day had already been settled, so the high-water rule never revisits its day.
+
+    The per-day table has one row per calendar day, so the suffix minimum over
+    days is a window over a small, bounded table.
+    """
+    staged = detail.staged
+    orders = detail.dim_orders.where(F.col("order_status") == "CLOSED").select(
+        "order_key", "restaurant_key", F.to_date("order_ts").alias("settlement_date"))
+    order_seen = staged.orders.select(F.col("object_id").alias("order_key"),
+                                      F.col("update_ts").alias("order_seen"))
+    events = staged.events.select(F.col("id").alias("event_id"), "event_ts")
+    paid_seen = (detail.fact_product_sales.select("order_key", "event_id").join(events, "event_id")
+                 .groupBy("order_key").agg(F.max("event_ts").alias("paid_seen")))
+    delivered_seen = (detail.order_courier_resolution.select("order_key", "delivery_id")
+                      .join(staged.deliveries.select("delivery_id", F.col("update_ts").alias("delivered_seen")),
+                            "delivery_id")
+                      .select("order_key", "delivered_seen"))
+    complete = (orders.join(order_seen, "order_key").join(paid_seen, "order_key")
+                .join(delivered_seen, "order_key", "left")
+                .withColumn("arrived_at", F.greatest("order_seen", "paid_seen", "delivered_seen")))
+    days = complete.groupBy("settlement_date").agg(F.min("arrived_at").alias("first_settled"))
+    later = Window.orderBy("settlement_date").rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumn("later_day_settled_at", F.min("first_settled").over(later))
+    return (complete.join(days.select("settlement_date", "later_day_settled_at"), "settlement_date")
+            .where(F.col("arrived_at") > F.col("later_day_settled_at"))
+            .select("order_key", F.col("restaurant_key").alias("restaurant_id"), "settlement_date",
+                    "arrived_at", "later_day_settled_at"))
