@@ -18,6 +18,7 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", app_name="larder-tests",
                             conf={"spark.sql.shuffle.partitions": "4",
+                                  "spark.driver.memory": "6g",
                                   "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
