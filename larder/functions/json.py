@@ -93,8 +93,16 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(kind(v).isin(*INTEGER_KINDS), F.lit(False))
 
 
+def as_array(v: Column) -> Column:
+    """The value as ``array<variant>`` when it is a JSON array, else null.
+
+    A typed extraction is used rather than ``kind``, which would describe the
+    whole (possibly large) nested value just to read its outer kind."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
+    return as_array(v).isNotNull()
 
 
 def string_field(v: Column, path: str) -> Column:
@@ -111,23 +119,15 @@ def number_field(v: Column, path: str, dtype: str) -> Column:
 
 def array_field(v: Column, path: str) -> Column:
     """An array member as ``array<variant>``, or null when absent or not an array."""
-    sub = field(v, path)
-    return F.when(is_array(sub), F.try_variant_get(sub, "$", "array<variant>"))
+    return F.try_variant_get(v, path, "array<variant>")
 
 
 def page_records(body: Column) -> Column:
     """Records of an API response: the body if it is an array, else the value
     under ``data``, else under ``result``; anything that is not an array
     yields no records (an empty array)."""
-    as_array = F.when(is_array(body), F.try_variant_get(body, "$", "array<variant>"))
     data = field(body, "$.data")
-    result = field(body, "$.result")
-    wrapped = F.when(data.isNotNull(),
-                     F.when(is_array(data), F.try_variant_get(data, "$", "array<variant>")))
-    wrapped = F.when(data.isNull() & result.isNotNull(),
-                     F.when(is_array(result), F.try_variant_get(result, "$", "array<variant>"))
-                     ).otherwise(wrapped)
+    wrapped = (F.when(data.isNotNull(), as_array(data))
+               .otherwise(F.try_variant_get(body, "$.result", "array<variant>")))
     empty = F.array().cast("array<variant>")
-    return F.coalesce(as_array,
-                      F.when(kind(body).startswith("OBJECT"), wrapped),
-                      empty)
+    return F.coalesce(as_array(body), wrapped, empty)
