@@ -48,25 +48,31 @@ def canonical_variant_json(v: Column) -> Column:
     return F.to_json(v)
 
 
-def parse_json_text(text: Column) -> Column:
-    """VARIANT of ``text`` when the whole text is one JSON value, else null.
+# Closes the list that a text is parsed in; see ``_parsed_alone``.
+_END = "end of text"
+
 
-    ``try_parse_json`` stops after the first complete value, so texts that
-    continue past the closing bracket of an object or array are rejected here.
+def _parsed_alone(text: Column) -> tuple[Column, Column]:
+    """The text parsed as an element of a list, and whether it is exactly one JSON value.
+
+    The parser stops after the first complete value, so a text is parsed in a list
+    that a marker closes: the marker comes second only after exactly one value.
     """
-    trimmed = F.trim(text)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .otherwise(~trimmed.rlike(r"\s")))
-    parsed = F.try_parse_json(text)
-    return F.when(closes, parsed)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = ((F.try_variant_get(parsed, "$[1]", "string") == _END)
+             & F.try_variant_get(parsed, "$[2]", "string").isNull())
+    return parsed, F.coalesce(alone, F.lit(False))
+
+
+def parse_json_text(text: Column) -> Column:
+    """VARIANT of ``text`` when the whole text is one JSON value, else null."""
+    parsed, alone = _parsed_alone(text)
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_json_text(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value (``null`` included)."""
-    return F.coalesce(parse_json_text(text).isNotNull(), F.lit(False)) | (F.trim(text) == "null")
+    return _parsed_alone(text)[1]
 
 
 def field(v: Column, path: str) -> Column:
@@ -101,10 +107,6 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def is_array(v: Column) -> Column:
-    return as_array(v).isNotNull()
-
-
 def string_field(v: Column, path: str) -> Column:
     """A string member, or null when absent, null or of another kind."""
     sub = field(v, path)
@@ -123,11 +125,8 @@ def array_field(v: Column, path: str) -> Column:
 
 
 def page_records(body: Column) -> Column:
-    """Records of an API response: the body if it is an array, else the value
-    under ``data``, else under ``result``; anything that is not an array
-    yields no records (an empty array)."""
-    data = field(body, "$.data")
-    wrapped = (F.when(data.isNotNull(), as_array(data))
-               .otherwise(F.try_variant_get(body, "$.result", "array<variant>")))
-    empty = F.array().cast("array<variant>")
-    return F.coalesce(as_array(body), wrapped, empty)
+    """Records of an API response: the body if it is an array, else the array
+    under ``data``, else that under ``result``; a body with none of them yields no
+    records (an empty array)."""
+    return F.coalesce(as_array(body), array_field(body, "$.data"), array_field(body, "$.result"),
+                      F.array().cast("array<variant>"))

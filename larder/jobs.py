@@ -326,7 +326,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_orders_unsettled(spark: SparkSession, source_dir: str) -> DataFrame:
     from larder.plans.reports import late_orders_unsettled as report
-    return report(_detail(spark, source_dir))
+    return report(_detail(spark, source_dir), Feeds.read(spark, source_dir))
 
 
 # --- streams ------------------------------------------------------------------------

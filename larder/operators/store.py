@@ -13,7 +13,9 @@ import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,28 +29,41 @@ class TableStore:
         return f"{self.root}/_current/{name}"
 
     def _local(self) -> str | None:
-        """The root as a local path when it is on the local file system, else None."""
+        """The root as a local path when Spark, too, keeps it on the local file system, else None."""
         if self.root.startswith("file:"):
             return self.root[len("file:"):]
-        return None if "://" in self.root else self.root
+        default = self.spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        return self.root if "://" not in self.root and default.startswith("file:") else None
 
     def current(self, name: str) -> str | None:
-        """Path of the current snapshot of ``name``, or None if never written."""
+        """Path of the current snapshot of ``name``, or None if never written.
+
+        Only a pointer that isn't there means that; any other failure to read it is
+        raised, for an upsert into an empty table would lose the stored rows.
+        """
         if name not in self._current:
             local = self._local()
             if local is not None:
                 pointer = os.path.join(local, "_current", f"{name}.json")
                 path = json.load(open(pointer))["path"] if os.path.exists(pointer) else None
             else:
-                try:
-                    row = self.spark.read.schema("path string").json(self._pointer(name)).first()
-                except Exception:  # the pointer folder does not exist yet
-                    row = None
-                path = row["path"] if row else None
+                path = self._newest_pointer(name)[1]
             self._current[name] = path
         return self._current[name]
 
+    def _newest_pointer(self, name: str) -> tuple[int, str | None]:
+        try:
+            pointers = self.spark.read.schema("n long, path string").json(self._pointer(name))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return 0, None
+            raise
+        row = pointers.orderBy(F.desc("n")).first()
+        return (row["n"], row["path"]) if row else (0, None)
+
     def _write_pointer(self, name: str, path: str) -> None:
+        """Make ``path`` current: a rename on local disk, elsewhere one more pointer with a greater
+        number, so that a crash leaves the earlier one in force."""
         local = self._local()
         if local is not None:
             folder = os.path.join(local, "_current")
@@ -58,8 +73,9 @@ class TableStore:
                 json.dump({"path": path}, fh)
             os.replace(tmp, os.path.join(folder, f"{name}.json"))
         else:
-            self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode(
-                "overwrite").json(self._pointer(name))
+            n = self._newest_pointer(name)[0] + 1
+            self.spark.createDataFrame([(n, path)], "n long, path string").coalesce(1).write.mode(
+                "append").json(self._pointer(name))
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None

@@ -57,6 +57,14 @@ class Staged:
     couriers: DataFrame       # courier_id, courier_data, update_ts
     deliveries: DataFrame     # delivery_id, delivery_data, update_ts
 
+    @property
+    def order_fields(self) -> DataFrame:
+        """The order columns that the detail layer reads, from the staged JSON texts."""
+        doc = F.from_json("object_value", schemas.ORDER_DOC_JSON)
+        return self.orders.select("object_id", doc.alias("d")).select(
+            "object_id", F.coalesce("d._id", "object_id").alias("order_key"), "d.final_status", "d.date",
+            F.col("d.restaurant.id").alias("restaurant_key"), F.col("d.user.id").alias("user_key"))
+
 
 class DetailLayer:
     def __init__(self, staged: Staged, ids: IdSource = hashed, require_courier: bool = True,
@@ -138,14 +146,9 @@ class DetailLayer:
 
     @cached_property
     def _order_docs(self) -> DataFrame:
-        doc = F.from_json("object_value", schemas.ORDER_DOC_JSON)
-        return self.staged.orders.select("object_id", doc.alias("d")).select(
-            "object_id",
-            F.coalesce("d._id", "object_id").alias("order_key"),
-            F.upper(F.coalesce("d.final_status", F.lit(""))).alias("order_status"),
-            F.col("d.date").alias("date"),
-            F.col("d.restaurant.id").alias("restaurant_key"),
-            F.col("d.user.id").alias("user_key"))
+        status = F.upper(F.coalesce("final_status", F.lit(""))).alias("order_status")
+        return self.staged.order_fields.select(
+            "object_id", "order_key", status, "date", "restaurant_key", "user_key")
 
     @cached_property
     def dim_timestamps(self) -> DataFrame:
@@ -285,13 +288,13 @@ class DetailLayer:
         return joined.withColumn("reason", first_failure(rules))
 
     @cached_property
-    def _kept_lines(self) -> DataFrame:
+    def kept_lines(self) -> DataFrame:
         return self._payment_lines.where(F.col("reason").isNull())
 
     @cached_property
     def winning_lines(self) -> DataFrame:
         """Per (product, order), the kept line with the greatest event id, then the later position."""
-        return last_write_wins(self._kept_lines, ["product_key", "order_key"],
+        return last_write_wins(self.kept_lines, ["product_key", "order_key"],
                                [F.col("event_id").desc(), F.col("position").desc()])
 
     @cached_property
@@ -306,7 +309,7 @@ class DetailLayer:
     @cached_property
     def fact_line_conflicts(self) -> DataFrame:
         best = F.max(F.struct("event_id", "position"))
-        return (self._kept_lines.groupBy("product_key", "order_key")
+        return (self.kept_lines.groupBy("product_key", "order_key")
                 .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("event_id").alias("events"),
                      best.alias("w"))
                 .where(F.col("lines") > 1)

@@ -27,6 +27,10 @@ class StagedFromFeeds:
     def orders(self):
         return staging.stage_order_docs(self.feeds.order_docs)
 
+    @cached_property
+    def order_fields(self):
+        return staging.order_fields(self.feeds.order_docs)
+
     @cached_property
     def events(self):
         return staging.stage_events(self.feeds.bonus_outbox)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import count
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,9 @@ API_RESTAURANTS_WORKFLOW = "deliverysystem_restaurants_to_stg"
 API_COURIERS_WORKFLOW = "deliverysystem_couriers_to_stg"
 API_DELIVERIES_WORKFLOW = "deliverysystem_deliveries_to_stg"
 
-# Rows per run of each feed, as the source systems were sized for.
-RANKS_BATCH = 1
-BONUS_USERS_BATCH = 100
+# Rows per run of each feed.
+RANKS_BATCH = 100_000
+BONUS_USERS_BATCH = 100_000
 EVENTS_BATCH = 100_000
 DOCUMENTS_BATCH = 10_000
 
@@ -114,16 +115,15 @@ class DocumentFeed:
         return RunReport(0, stats["n"], (last_ts, last_id))
 
 
-def catch_up(feed, store: TableStore, source: DataFrame, max_runs: int = 1_000_000) -> list[RunReport]:
+def catch_up(feed, store: TableStore, source: DataFrame) -> list[RunReport]:
     """Run a feed until a run loads nothing; the final empty run is reported too."""
     reports = []
-    for run in range(1, max_runs + 1):
+    for run in count(1):
         report = feed.run(store, source)
         report.run = run
         reports.append(report)
         if report.rows == 0:
-            break
-    return reports
+            return reports
 
 
 def ranks_feed(limit: int | None = RANKS_BATCH) -> IdFeed:

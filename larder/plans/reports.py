@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.json import string_field
 from larder.plans import staging
 from larder.sources import pages
 
@@ -24,27 +25,28 @@ def deliveries_per_restaurant(api_pages: DataFrame) -> DataFrame:
                     F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries")))
 
 
-def late_orders_unsettled(detail) -> DataFrame:
-    """Settled-kind orders (CLOSED, with facts) that an incremental settlement run
-    continuously would miss: when the order became complete in the warehouse
-    (its final version, its payment events and its delivery all staged), a later
-    day had already been settled, so the high-water rule never revisits its day.
+def late_orders_unsettled(detail, feeds) -> DataFrame:
+    """Closed orders with sales that an incremental settlement run continuously would
+    miss: when the order became complete in the warehouse (its first closed version,
+    its first payment and the first fetch of its delivery had all arrived), a later day
+    had already been settled, so the high-water rule never revisits its day. Later
+    versions, corrected payments and repeated fetches don't make an order late.
 
     The per-day table has one row per calendar day, so the suffix minimum over
     days is a window over a small, bounded table.
     """
-    staged = detail.staged
     orders = detail.dim_orders.where(F.col("order_status") == "CLOSED").select(
         "order_key", "restaurant_key", F.to_date("order_ts").alias("settlement_date"))
-    order_seen = staged.orders.select(F.col("object_id").alias("order_key"),
-                                      F.col("update_ts").alias("order_seen"))
-    events = staged.events.select(F.col("id").alias("event_id"), "event_ts")
-    paid_seen = (detail.fact_product_sales.select("order_key", "event_id").join(events, "event_id")
-                 .groupBy("order_key").agg(F.max("event_ts").alias("paid_seen")))
+    order_seen = (feeds.order_docs.where(F.upper("final_status") == "CLOSED")
+                  .groupBy(F.col("_id").alias("order_key")).agg(F.min("update_ts").alias("order_seen")))
+    events = feeds.bonus_outbox.select(F.col("id").alias("event_id"), "event_ts")
+    paid_seen = (detail.kept_lines.select("order_key", "event_id").join(events, "event_id")
+                 .groupBy("order_key").agg(F.min("event_ts").alias("paid_seen")))
+    fetched = (pages.unwrap(feeds.api_pages, "deliveries")
+               .groupBy(string_field(F.col("record"), "$.delivery_id").alias("delivery_id"))
+               .agg(F.min("fetched_at").alias("delivered_seen")))
     delivered_seen = (detail.order_courier_resolution.select("order_key", "delivery_id")
-                      .join(staged.deliveries.select("delivery_id", F.col("update_ts").alias("delivered_seen")),
-                            "delivery_id")
-                      .select("order_key", "delivered_seen"))
+                      .join(fetched, "delivery_id").select("order_key", "delivered_seen"))
     complete = (orders.join(order_seen, "order_key").join(paid_seen, "order_key")
                 .join(delivered_seen, "order_key", "left")
                 .withColumn("arrived_at", F.greatest("order_seen", "paid_seen", "delivered_seen")))

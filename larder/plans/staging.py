@@ -90,6 +90,15 @@ def stage_order_docs(docs: DataFrame) -> DataFrame:
     return newest_documents(docs, schemas.ORDER_DOCS)
 
 
+def order_fields(docs: DataFrame) -> DataFrame:
+    """What the detail layer reads of the newest order versions, without their items and history."""
+    after = docs.where(F.col("update_ts") > F.lit(DOCUMENT_START).cast("timestamp_ntz")).select(
+        F.col("_id").alias("object_id"), "final_status", "date", F.col("restaurant.id").alias("restaurant_key"),
+        F.col("user.id").alias("user_key"), "update_ts")
+    return last_write_wins(after, "object_id", [F.col("update_ts").desc()]).select(
+        "object_id", F.col("object_id").alias("order_key"), "final_status", "date", "restaurant_key", "user_key")
+
+
 def _stage_api(api_pages: DataFrame, resource: str, key_path: str, key: str, data: str) -> DataFrame:
     newest = pages.newest_records(api_pages, resource, key_path, key)
     return newest.select(key, J.canonical_variant_json(F.col("record")).alias(data),

@@ -26,6 +26,8 @@ class Feeds:
 
     def __init__(self, spark: SparkSession, source_dir: str, before: dt.datetime | None = None,
                  tables: dict[str, DataFrame] | None = None):
+        # JSON objects with repeated keys are valid: the last value wins.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.spark = spark
         self.source_dir = source_dir
         self.moment = before

@@ -15,16 +15,17 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_json_validity(spark):
-    texts = ['{"a": 1}', '[1, 2]', 'null', '"x"', '12', '{"a": 1} x', '[1] 2', '{"a": ', '', 'nope']
+    texts = ['{"a": 1}', '[1, 2]', 'null', '"x"', '12', '{"a": 1} x', '[1] 2', '{"a": ', '', 'nope',
+             '{"a":1}\n', '\n\t[1]', '"hello world"', '{"a":1}{"b":2}', '1,2', '1,"end of text"', '{"a":1,"a":2}']
     got = [r[0] for r in one_col(spark, texts).select(J.is_json_text(F.col("s"))).collect()]
-    assert got == [True, True, True, True, True, False, False, False, False, False]
+    assert got == [True] * 5 + [False] * 5 + [True] * 3 + [False] * 3 + [True]
 
 
 def test_page_shapes(spark):
     bodies = ['[{"x": 1}, {"x": 2}]', '{"data": [{"x": 1}], "count": 1}', '{"result": [{"x": 3}]}',
               '{"other": [1]}', '{"data": null, "result": [{"x": 4}]}', '[]', '7']
     df = one_col(spark, bodies).select(F.size(J.page_records(J.parse_json_text(F.col("s")))).alias("n"))
-    assert [r.n for r in df.collect()] == [2, 1, 1, 0, 0, 0, 0]
+    assert [r.n for r in df.collect()] == [2, 1, 1, 0, 1, 0, 0]
 
 
 def test_number_and_string_kinds(spark):

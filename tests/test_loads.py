@@ -49,3 +49,16 @@ def test_ranks_rejects_and_cursor(spark, store):
     assert staged + rejected == feeds.loyalty_ranks.count()
     top = feeds.loyalty_ranks.agg({"id": "max"}).first()[0]
     assert loads.cursor_states(store).where("workflow_key LIKE '%ranks%'").first().last_loaded_id == str(top)
+
+
+def test_unreadable_pointer_is_an_error_not_an_empty_table(spark, tmp_path, monkeypatch):
+    from larder.operators.store import TableStore
+    monkeypatch.setattr(TableStore, "_local", lambda self: None)
+    root = f"file://{tmp_path}"
+    assert not TableStore(spark, root).exists("t")
+    for n in (1, 2):
+        TableStore(spark, root).write("t", spark.range(n))
+    assert TableStore(spark, root).read("t").count() == 2
+    monkeypatch.setattr(TableStore, "_pointer", lambda self, name: "nowhere://host/t")
+    with pytest.raises(Exception):
+        TableStore(spark, root).exists("t")

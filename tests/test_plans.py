@@ -37,3 +37,9 @@ def test_cut_is_pushed_into_scans(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(update_ts), LessThan(update_ts" in text
     assert "ReadSchema: struct<_id:string,update_ts:timestamp_ntz>" in text
+
+
+@pytest.mark.parametrize("name", ["dim_orders", "settlement_report", "courier_ledger"])
+def test_order_scans_leave_out_items_and_history(spark, name):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "final_status" in text and "order_items" not in text and "statuses" not in text
