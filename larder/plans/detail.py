@@ -57,13 +57,13 @@ class Staged:
     couriers: DataFrame       # courier_id, courier_data, update_ts
     deliveries: DataFrame     # delivery_id, delivery_data, update_ts
 
-    @property
-    def order_fields(self) -> DataFrame:
-        """The order columns that the detail layer reads, from the staged JSON texts."""
-        doc = F.from_json("object_value", schemas.ORDER_DOC_JSON)
-        return self.orders.select("object_id", doc.alias("d")).select(
-            "object_id", F.coalesce("d._id", "object_id").alias("order_key"), "d.final_status", "d.date",
-            F.col("d.restaurant.id").alias("restaurant_key"), F.col("d.user.id").alias("user_key"))
+
+def stored_order_fields(orders: DataFrame) -> DataFrame:
+    """The order columns that the detail layer reads, from staged JSON texts."""
+    doc = F.from_json("object_value", schemas.ORDER_DOC_JSON)
+    return orders.select("object_id", doc.alias("d")).select(
+        "object_id", F.coalesce("d._id", "object_id").alias("order_key"), "d.final_status", "d.date",
+        F.col("d.restaurant.id").alias("restaurant_key"), F.col("d.user.id").alias("user_key"))
 
 
 class DetailLayer:
@@ -147,7 +147,10 @@ class DetailLayer:
     @cached_property
     def _order_docs(self) -> DataFrame:
         status = F.upper(F.coalesce("final_status", F.lit(""))).alias("order_status")
-        return self.staged.order_fields.select(
+        # Staged straight from the feeds, these columns need no detour through JSON.
+        fields = getattr(self.staged, "order_fields", None)
+        fields = stored_order_fields(self.staged.orders) if fields is None else fields
+        return fields.select(
             "object_id", "order_key", status, "date", "restaurant_key", "user_key")
 
     @cached_property
