@@ -70,5 +70,5 @@ def scan_after_ts(source: DataFrame, cursor_ts: dt.datetime, cursor_id: str, lim
     if limit is None:
         return after.dropDuplicates([ts_col, id_col]).orderBy(ts_col, id_col)
     keys = keys.limit(limit)
-    batch = after.join(F.broadcast(keys), [ts_col, id_col], "left_semi").dropDuplicates([ts_col, id_col])
+    batch = after.join(keys, [ts_col, id_col], "left_semi").dropDuplicates([ts_col, id_col])
     return batch.select(*source.columns).orderBy(F.col(ts_col).asc(), F.col(id_col).asc())

@@ -97,8 +97,3 @@ def dense_numbering(keys: DataFrame, key: str, start: int, name: str = "id") ->
     w = Window.partitionBy("_part").orderBy(key)
     return (ranged.join(F.broadcast(offset_df), "_part")
             .select(key, (F.col("_offset") + F.row_number().over(w)).alias(name)))
-
-
-def merge_aggregate(mart: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert freshly computed aggregate rows into a mart on its composite key."""
-    return upsert(mart, fresh, key)

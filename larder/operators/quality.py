@@ -1,10 +1,10 @@
-"""Row checks with explicit reasons, key checks and load metrics."""
+"""Row checks with explicit reasons, and key checks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,6 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_checked(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with ``reason``) for the ordered ``rules``."""
-    checked = df.withColumn("reason", first_failure(rules))
-    return (checked.where(F.col("reason").isNull()).drop("reason"),
-            checked.where(F.col("reason").isNotNull()))
-
-
 def count_by_reason(rejects: DataFrame, reasons: Sequence[str], name: str = "orders") -> DataFrame:
     """Rows per reason with every reason present (0 when none)."""
     spark = rejects.sparkSession
@@ -48,14 +41,3 @@ def check_unique(df: DataFrame, key: str | Sequence[str], table: str = "table")
     dup = duplicate_keys(df, key).limit(1).collect()
     if dup:
         raise ValueError(f"{table}: key {key} is not unique, e.g. {dup[0].asDict()}")
-
-
-def orphans(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Child rows whose reference has no parent row."""
-    return child.join(parent, on, "left_anti")
-
-
-def observe_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills when ``df`` is written."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

@@ -169,11 +169,3 @@ def courier_ledger_as_written(dim_couriers: DataFrame, dim_orders: DataFrame, fa
 def merge_ledger(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
     """Rewrite the courier-months ``fresh`` recomputes; keep every other ledger row."""
     return upsert(ledger, fresh, LEDGER_KEY)
-
-
-def empty_settlement(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.DM_SETTLEMENT_REPORT)
-
-
-def empty_ledger(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.DM_COURIER_LEDGER)

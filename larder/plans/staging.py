@@ -57,14 +57,6 @@ def stage_events(outbox: DataFrame) -> DataFrame:
     return outbox.select(*schemas.columns(schemas.STG_EVENTS))
 
 
-def document_envelopes(docs: DataFrame, schema, start: dt.datetime = DOCUMENT_START) -> DataFrame:
-    """Document versions after ``start`` as (object_id, object_value, update_ts), not deduplicated."""
-    after = docs.where(F.col("update_ts") > F.lit(start).cast("timestamp_ntz"))
-    return after.select(F.col("_id").alias("object_id"),
-                        J.canonical_json(schema).alias("object_value"),
-                        "update_ts")
-
-
 def newest_documents(docs: DataFrame, schema, start: dt.datetime = DOCUMENT_START) -> DataFrame:
     """Newest version per ``_id`` among versions after ``start``, as staged envelopes.
 

@@ -57,9 +57,10 @@ def run_available(spark: SparkSession, landing: str, schema, checkpoint: str,
 # --- micro-batch handlers -----------------------------------------------------
 
 def events_upsert(store: TableStore) -> Callable[[DataFrame, int], None]:
-    """Upsert outbox events on id into ``stg_events``."""
+    """Upsert outbox events on id into ``stg_events``; of an event delivered twice in a batch the latest counts."""
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = staging.stage_events(batch.select(*schemas.columns(schemas.BONUS_OUTBOX)))
+        rows = last_write_wins(staging.stage_events(batch.select(*schemas.columns(schemas.BONUS_OUTBOX))), "id",
+                               [F.desc("event_ts"), F.desc("event_type"), F.desc("event_value")])
         store.write("stg_events", upsert(store.read("stg_events", schemas.STG_EVENTS), rows, "id"))
     return handle
 

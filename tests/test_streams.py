@@ -2,7 +2,10 @@
 
 from compare import normalise
 from conftest import data_dir
-from larder import jobs
+from larder import jobs, schemas
+from larder.operators.store import TableStore
+from larder.session import run_dir
+from larder.streaming import upserts
 
 
 def test_outbox_stream_equals_batch(spark):
@@ -21,3 +24,17 @@ def test_sales_stream_equals_batch(spark):
     source = data_dir("sf0.001")
     got = jobs.stream_product_sales(spark, source).collect()
     assert normalise(got) == normalise(jobs.fact_product_sales(spark, source).collect())
+
+
+def test_event_delivered_twice_in_a_batch_is_stored_once(spark):
+    store = TableStore(spark, run_dir(spark, "test-redelivery"))
+    batch = spark.sql("""SELECT * FROM VALUES
+        (1L, TIMESTAMP_NTZ'2023-01-01 10:00:00', 'user_rank', 'old'),
+        (1L, TIMESTAMP_NTZ'2023-01-02 10:00:00', 'user_rank', 'new'),
+        (2L, TIMESTAMP_NTZ'2023-01-01 10:00:00', 'user_rank', 'same'),
+        (2L, TIMESTAMP_NTZ'2023-01-01 10:00:00', 'user_rank', 'same')
+        AS t(id, event_ts, event_type, event_value)""")
+    for epoch in (0, 1):  # a replayed batch changes nothing
+        upserts.events_upsert(store)(batch, epoch)
+    stored = store.read("stg_events", schemas.STG_EVENTS).select("id", "event_value").collect()
+    assert sorted(map(tuple, stored)) == [(1, "new"), (2, "same")]
