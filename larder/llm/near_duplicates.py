@@ -8,9 +8,12 @@ are candidates, and every link is confirmed on the full sets.
 Groups of copies may be huge, so candidates are never all pairs of a group:
 
 1. documents with equal sets are one node;
-2. in each band, every node is compared with the least node only;
-3. nodes that share a band but are still in different components are compared
-   with each other, unless their sizes rule out a link.
+2. in each band, every node is compared with one only, the band's hub: the node
+   that shares its bands with most others;
+3. nodes of a band that are still in different components are described by how
+   they differ from the hub. At least one of two such nodes is not similar to the
+   hub, so they can be similar only if they differ from it alike in many shingles.
+   Those that do are found by joining on a few of the differences, and compared.
 
 With similarity 0.8, a pair shares none of the 48 bands once in two million times.
 """
@@ -19,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.tables import Steps, hinted
@@ -78,17 +81,19 @@ def signatures(block: TextBlock, words: int) -> dict:
 def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     """``id`` and ``root`` of every node in ``links`` (columns ``a`` and ``b``); one root per component.
 
-    Every round each node joins its neighbour of the least hash, and the graph
-    shrinks to the nodes joined, by a constant share on average. Hashes differ by
-    round, so no order of ids makes it slow.
+    Every round each node joins the one of the least hash within two links, and the
+    graph shrinks to the nodes joined: a hub and its neighbours to one node at once,
+    others by a constant share on average. Hashes differ by round, so no order of
+    ids makes it slow.
     """
     edges = steps.keep(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct())
     labels, n = edges.select(F.col("a").alias("id"), F.col("a").alias("root")).distinct(), 0
     while not edges.isEmpty():
         n += 1
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(n)).alias("h"), F.col(c).alias("id"))
-        joins = steps.keep(edges.groupBy("a").agg(F.min(rank("b")).alias("near"))
-                           .select("a", F.least("near", rank("a"))["id"].alias("to")))
+        near = (edges.groupBy("a").agg(F.min(rank("b")).alias("near"))
+                .select(F.col("a").alias("b"), F.least("near", rank("a")).alias("near")))
+        joins = steps.keep(edges.join(near, "b").groupBy("a").agg(F.min("near")["id"].alias("to")))
         labels = steps.keep(labels.join(joins, labels["root"] == joins["a"], "left")
                             .select("id", F.coalesce("to", "root").alias("root")))
         other = joins.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
@@ -97,8 +102,8 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     return labels
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, words: int, percent: int, steps: Steps) -> DataFrame:
-    """The pairs (columns ``a``, ``b``) whose full shingle sets are similar enough."""
+def _with_sets(pairs: DataFrame, documents: DataFrame, words: int, steps: Steps) -> DataFrame:
+    """The pairs (columns ``a``, ``b`` and any others) with the full shingle sets of both."""
     def sets(block: TextBlock) -> dict:
         own, codes = shingles(block, words)
         ends = np.concatenate(([0], np.cumsum(block.count(own)))).astype(np.int32)
@@ -107,10 +112,15 @@ def _confirm(pairs: DataFrame, documents: DataFrame, words: int, percent: int, s
     ids = steps.keep(pairs.select("a").union(pairs.select("b")).distinct())
     texts = documents.join(hinted(ids), documents["id"] == ids["a"], "left_semi")
     known = steps.keep(map_blocks(texts, "text", ["id"], "set array<long>", sets))
-    both = (pairs.join(known.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+    return (pairs.join(known.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(known.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
+
+
+def _confirm(pairs: DataFrame, documents: DataFrame, words: int, percent: int, steps: Steps) -> DataFrame:
+    """The pairs (columns ``a``, ``b``) whose full shingle sets are similar enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return (_with_sets(pairs, documents, words, steps)
+            .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -134,18 +144,17 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                        .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"),
                             F.first("bands").alias("bands")))
     entries = nodes.where("node IS NOT NULL").select("node", "size", F.explode("bands").alias("band"))
-    shared = (entries.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least < most").select("band", "least"))
-    entries = steps.keep(entries.join(shared, "band"))
+    entries = _with_hubs(entries, steps)
 
-    # Most nodes of a group are similar to its least member, whichever band shows it.
-    first = entries.where("node != least").groupBy("node").agg(F.min("least").alias("b")).withColumnRenamed("node", "a")
+    # Most nodes of a group are similar to its best hub, whichever band shows it.
+    first = (entries.where("node != hub.node").groupBy("node").agg(F.max("hub").alias("hub"))
+             .select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
     links = steps.keep(_confirm(steps.keep(first), source, shingle_words, percent, steps))
-    for candidates in (_least_pairs, _all_pairs):
-        roots = steps.keep(connected_components(links, steps))
-        pairs = steps.keep(candidates(_rooted(entries, roots), percent))
-        if not pairs.isEmpty():
-            links = steps.keep(links.union(_confirm(pairs, source, shingle_words, percent, steps)))
+    rest = steps.keep(_hub_pairs(_rooted(entries, steps.keep(connected_components(links, steps))), percent))
+    links = steps.keep(links.union(_confirm(rest, source, shingle_words, percent, steps)))
+    apart = steps.keep(_apart(_rooted(entries, steps.keep(connected_components(links, steps)))))
+    alike = steps.keep(_alike_beside_hub(_with_sets(apart, source, shingle_words, steps), percent, steps))
+    links = steps.keep(links.union(_confirm(alike, source, shingle_words, percent, steps)))
     roots = connected_components(links, steps)
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     components = roots.join(least, "root").select(F.col("id").alias("node"), "component_id")
@@ -157,35 +166,74 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             .withColumn("kept", F.col(doc_id).eqNullSafe(F.col("component_id"))))
 
 
+def _with_hubs(entries: DataFrame, steps: Steps) -> DataFrame:
+    """The entries of bands with several nodes, each with its band's ``hub``."""
+    crowds = entries.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = steps.keep(entries.join(crowds, "band"))
+    company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
+    hubs = (shared.join(company, "node").groupBy("band")
+            .agg(F.max(F.struct("company", "node", "size")).alias("hub")))
+    return steps.keep(shared.drop("crowd").join(hubs, "band"))
+
+
 def _rooted(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """Entries of bands that still hold nodes of several components, with each node's root."""
+    """Entries with the roots of node and hub, without the hubs' own."""
     rooted = (entries.join(roots, entries["node"] == roots["id"], "left")
-              .select("band", "node", "size", "least", F.coalesce("root", "node").alias("root")))
-    mixed = (rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("band"))
-    return rooted.join(mixed, "band")
+              .select("band", "node", "size", "hub", F.coalesce("root", "node").alias("root")))
+    hubs = rooted.where("node = hub.node").select("band", F.col("root").alias("hub_root"))
+    return rooted.where("node != hub.node").join(hubs, "band")
 
 
-def _fits(percent: int):
-    """Whether the sizes of two sets allow a link."""
-    return 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+def _hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Each node with the hubs of its bands that are in other components, if their sizes allow a link."""
+    fits = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
+    return (entries.where((F.col("root") != F.col("hub_root")) & fits)
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
 
 
-def _least_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each node with the least node of each of its bands, where their components differ."""
-    least = entries.where("node = least").select("band", F.col("root").alias("other_root"),
-                                                 F.col("size").alias("other_size"))
-    return (entries.join(least, "band").where((F.col("root") != F.col("other_root")) & _fits(percent))
-            .select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
+def _apart(entries: DataFrame) -> DataFrame:
+    """Nodes (``a``) and hubs (``b``) of bands whose nodes, the hub aside, are in several components."""
+    mixed = (entries.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("band"))
+    return (entries.join(mixed, "band")
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "root", "hub_root").distinct())
+
 
+def _alike_beside_hub(nodes: DataFrame, percent: int, steps: Steps) -> DataFrame:
+    """Pairs of nodes in different components that may be similar, by their differences from a common hub.
 
-def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Nodes that share a band but not a component."""
-    other = entries.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"),
-                           F.col("size").alias("other_size"))
-    return (entries.join(other, "band")
-            .where((F.col("root") < F.col("other_root")) & _fits(percent))
-            .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
+    A node lacks m of the hub's h shingles and has x others; let w = 100 m + percent x.
+    Two nodes with c differences in common are similar exactly if
+    ``w1 + w2 <= (100 - percent) h + (100 + percent) c``, and a node is similar to the
+    hub exactly if ``w <= (100 - percent) h``. Of two nodes in different components
+    one, the far one, is not. So c exceeds w / (100 + percent) of the other node, and
+    (w - (100 - percent) h) / 100 of the far one. With all differences in one order,
+    the first common one then stands among the first of both, and enough must follow it.
+    """
+    spare = (100 - percent) * F.size("set_b")
+    differences = steps.keep(
+        nodes.withColumns({"more": F.array_sort(F.array_except("set_a", "set_b")),
+                           "less": F.array_sort(F.array_except("set_b", "set_a"))})
+        .select("a", "b", "root", (F.col("root") != F.col("hub_root")).alias("far"), spare.alias("spare"),
+                F.size("more").alias("more"), F.size("less").alias("less"),
+                (100 * F.size("less") + percent * F.size("more")).alias("weight"),
+                F.concat("more", "less").alias("shingles")))
+
+    def spread(rows: DataFrame, common: Column) -> DataFrame:
+        """A row for each of the first differences, if more than ``common`` of them are shared."""
+        first = F.slice("shingles", F.lit(1), (F.size("shingles") - F.floor(common)).cast("int"))
+        return (rows.select("*", F.posexplode(first).alias("at", "shingle"))
+                .select("a", "b", "root", "weight", "spare", "shingle",
+                        F.greatest(F.col("more") - F.col("at"), F.lit(0)).alias("more"),
+                        F.least("less", F.col("more") + F.col("less") - F.col("at")).alias("less")))
+
+    far = spread(differences.where("far"), (F.col("weight") - F.col("spare") - 1) / 100).alias("far")
+    other = spread(differences, F.col("weight") / (100 + percent)).alias("other")
+    common = F.least("far.more", "other.more") + F.least("far.less", "other.less")
+    return (far.join(other, (F.col("far.b") == F.col("other.b")) & (F.col("far.shingle") == F.col("other.shingle"))
+                     & (F.col("far.root") != F.col("other.root"))
+                     & (F.col("far.weight") + F.col("other.weight") <= F.col("far.spare") + (100 + percent) * common))
+            .select(F.least("far.a", "other.a").alias("a"), F.greatest("far.a", "other.a").alias("b")).distinct())
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -81,17 +81,48 @@ def test_repeats(documents, empty):
     assert repeats.cut_repeats(empty).count() == 0
 
 
-def test_near_duplicates(documents, empty):
-    def shingles(text: str | None, n: int = 5) -> set:
+def linked_texts(texts: list[str | None], n: int = 5) -> tuple[list[set], list[int]]:
+    """Every text's word shingles and the least text that links lead to, by comparing all pairs."""
+    def shingles(text: str | None) -> set:
         words = spaced(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
-    sets, least = [shingles(t) for t in TEXTS], list(range(len(TEXTS)))
+    sets, least, before = [shingles(t) for t in texts], list(range(len(texts))), None
     links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
              if a and 100 * len(a & b) >= 80 * len(a | b)]
-    for _ in TEXTS:
+    while least != before:
+        before = list(least)
         for i, j in links:
             least[i] = least[j] = min(least[i], least[j])
+    return sets, least
+
+
+def test_near_duplicates_far_from_the_common_text(spark):
+    """Edited copies of one text, and copies of those: similar to each other, not to the rest of the group."""
+    r = random.Random(11)
+
+    def edit(words: list[str], n: int) -> list[str]:
+        words = list(words)
+        for k in sorted(r.sample(range(len(words)), n), reverse=True):
+            words[k:k + 1] = r.choice(([f"new{r.random()}"], [f"new{r.random()}"], [], [words[k], "more"]))
+        return words
+
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(90):
+        words = edit(base, r.randint(0, 12))
+        texts.append(" ".join(words))
+        while r.random() < 0.5:
+            words = edit(words, r.randint(1, 3))
+            texts.append(" ".join(words))
+    r.shuffle(texts)
+    _, least = linked_texts(texts)
+    got = by_id(near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [got[k]["component_id"] for k in range(len(texts))] == least
+
+
+def test_near_duplicates(documents, empty):
+    sets, least = linked_texts(TEXTS)
     got = by_id(near_duplicates.near_duplicates(documents))
     assert [(got[k]["n_shingles"], got[k]["component_id"], got[k]["kept"]) for k in range(len(TEXTS))] == [
         (len(s), c, c == k) for k, (s, c) in enumerate(zip(sets, least))]
