@@ -44,7 +44,7 @@ def facts_two_runs(feeds: Feeds, cut: dt.datetime) -> DataFrame:
     retry_events = staged2.events.join(retry.select(F.col("event_id").alias("id")), "id", "left_semi")
     candidates = new_events.unionByName(retry_events).dropDuplicates(["id"])
     run2 = DetailLayer(staged2, events_to_read=candidates)
-    lines = run2._kept_lines
+    lines = run2.kept_lines
     wanted = (lines.join(new_events.select(F.col("id").alias("event_id")), "event_id", "left_semi")
               .unionByName(lines.join(retry, ["event_id", "position"], "left_semi")))
     incoming = last_write_wins(wanted, ["product_key", "order_key"],
