@@ -1,10 +1,11 @@
 """Token counts under a unigram tokenizer, computed once per shared prefix.
 
 A text is cut at white space into pre-tokens (a run of other characters with
-the one space before it, or further white space); longer ones are cut every
-``MAX_BYTES`` bytes. Distinct pre-tokens enter a trie. Each node holds the best
-log-probability of any way to write its path with vocabulary pieces, and how
-many pieces that takes, so pre-tokens that begin alike share the work.
+the one space before it, or further white space). Distinct pre-tokens enter a
+trie. Each node holds the best log-probability of any way to write its path with
+vocabulary pieces, and how many pieces that takes, so pre-tokens that begin alike
+share the work. Those of more than ``TRIE_BYTES`` bytes, such as sentences written
+without spaces, hardly do: they are scored one by one, from the pieces in them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from larder.llm.textblock import SPACE_WORD, TextBlock, map_blocks
 
-MAX_BYTES = 64
+TRIE_BYTES = 64
+PIECES_AT_A_TIME = 1 << 16  # pieces found in long pre-tokens that are Python objects at a time
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -38,7 +40,7 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[bytes, float]):
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for n in sorted({len(p) for p in pieces} & set(range(1, MAX_BYTES + 1))):
+        for n in sorted({len(p) for p in pieces}):
             own = [p for p in pieces if len(p) == n]
             edges = n * np.arange(len(own) + 1)
             codes = TextBlock(np.frombuffer(b"".join(own), np.uint8), edges).hashes(edges[:-1], edges[1:])
@@ -88,6 +90,36 @@ def terminal_counts(block: TextBlock, start: np.ndarray, end: np.ndarray,
     return pieces[back], best[back]
 
 
+def long_counts(block: TextBlock, start: np.ndarray, end: np.ndarray,
+                vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``terminal_counts``, in time that grows with the bytes only.
+
+    All pieces in the pre-tokens are found first. In order of their ends, each then
+    continues the likeliest writing up to its start.
+    """
+    length = end - start
+    base = np.cumsum(length + 1) - (length + 1)  # a slot for each place between bytes, the edges included
+    slot = np.repeat(base - np.cumsum(length) + length, length) + np.arange(length.sum())
+    at, left = slot + np.repeat(start - base, length), np.repeat(base + length, length) - slot
+    found = []
+    for n in vocabulary.by_length:
+        fits = np.flatnonzero(left >= n)
+        values = vocabulary.score(block.hashes(at[fits], at[fits] + n), n)
+        hit = np.flatnonzero(values > -np.inf)
+        found.append((slot[fits[hit]] + n, np.full(len(hit), n), values[hit]))
+    to, size, value = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(to, kind="stable")
+    best, pieces = np.full(int((length + 1).sum()), -np.inf), [0] * int((length + 1).sum())
+    best[base] = 0
+    best = best.tolist()
+    for k in range(0, len(order), PIECES_AT_A_TIME):
+        part = order[k:k + PIECES_AT_A_TIME]
+        for b, n, v in zip(to[part].tolist(), size[part].tolist(), value[part].tolist()):
+            if best[b - n] + v > best[b]:
+                best[b], pieces[b] = best[b - n] + v, pieces[b - n] + 1
+    return np.array(pieces)[base + length], np.array(best)[base + length]
+
+
 def pre_tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every pre-token; together they cover every text."""
     size = len(block.data)
@@ -100,10 +132,7 @@ def pre_tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     begins[:-2] |= after_space
     begins[1:-1] |= word[:-1] & ~word[1:]
     edges = np.flatnonzero(begins)
-    parts = -(-np.diff(edges) // MAX_BYTES)
-    first = np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(edges[:-1], parts) + MAX_BYTES * (np.arange(len(first)) - first)
-    return start, np.append(start[1:], size) if len(start) else start
+    return edges[:-1], edges[1:]
 
 
 def count_tokens(documents: DataFrame, pieces: dict[bytes, float], doc_id: str = "doc_id",
@@ -118,7 +147,11 @@ def count_tokens(documents: DataFrame, pieces: dict[bytes, float], doc_id: str =
     def compute(block: TextBlock) -> dict:
         start, end = pre_tokens(block)
         _, one, which = np.unique(block.hashes(start, end), return_index=True, return_inverse=True)
-        counts, scores = terminal_counts(block, start[one], end[one], vocabulary.value)
+        counts, scores = np.zeros(len(one), np.int64), np.zeros(len(one))
+        long = (end - start)[one] > TRIE_BYTES
+        for own, score in ((~long, terminal_counts), (long, long_counts)):
+            if own.any():
+                counts[own], scores[own] = score(block, start[one[own]], end[one[own]], vocabulary.value)
         owner = block.owner(start)
         return {"n_pretokens": block.count(owner),
                 "n_tokens": np.bincount(owner, counts[which], block.n).astype(np.int64),

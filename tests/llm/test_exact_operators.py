@@ -211,7 +211,7 @@ def test_packing_is_tight_and_bounded():
     assert sequences.opened < 1.03 * sum(lengths) / 1024
 
 
-def test_token_counts(documents, empty):
+def test_token_counts(spark, documents, empty):
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
     def best(word: bytes) -> tuple[float, int]:
@@ -224,7 +224,7 @@ def test_token_counts(documents, empty):
     got = by_id(token_counts.count_tokens(documents, pieces))
     for k in (0, 1, 2, len(TEXTS) - 9, len(TEXTS) - 8, *range(len(TEXTS) - 6, len(TEXTS))):
         words = re.findall(r" ?[^ \t-\r]+|[ \t-\r]+?(?= [^ \t-\r])|[ \t-\r]+", TEXTS[k] or "")
-        parts = [w[i:i + 64] for w in map(str.encode, words) for i in range(0, len(w), 64)]
+        parts = [*map(str.encode, words)]
         score = sum(best(p)[0] for p in parts)
         assert got[k]["log_probability"] == pytest.approx(score)
         assert got[k]["n_tokens"] == sum(best(p)[1] for p in parts)
@@ -263,3 +263,10 @@ def test_suffix_automaton_finds_longest_passages():
                 if t[to - n:to] == words[end - n:end]} == automaton.ends[state]
 
 
+    long = ["-" * 128, "x " + "=" * 65, "一二三四五六七八九十" * 20, " " * 150 + "a", "https://example.org/" + "path/to/" * 12,
+            "a" * 64, "b" * 65]
+    rows = by_id(token_counts.count_tokens(spark.createDataFrame([*enumerate(long)], "doc_id long, text string"), pieces))
+    for k, text in enumerate(long):
+        parts = [best(w.encode()) for w in re.findall(r" ?[^ \t-\r]+|[ \t-\r]+?(?= [^ \t-\r])|[ \t-\r]+", text)]
+        assert rows[k]["log_probability"] == pytest.approx(sum(p[0] for p in parts))
+        assert (rows[k]["n_pretokens"], rows[k]["n_tokens"]) == (len(parts), sum(p[1] for p in parts))
