@@ -10,6 +10,8 @@ a piece's length is the best fit. Beyond that number the fullest closes first.
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +28,21 @@ TOKENIZE_TEXTS = 256  # texts tokenized at a time, which bounds the ids in memor
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def special_tokens(rank_file: str) -> dict[str, int]:
+    """Strings that are one token wherever they stand, and the id of each.
+
+    Rank files don't list them; the tokenizer file of the same name (``.json``) does.
+    """
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str = "doc_id", text: str = "text",
                capacity: int = CAPACITY, extra: list[str] | None = None) -> DataFrame:
     """Token ids of every row's text, followed by ``end_token``, in pieces of at most ``capacity``.
 
-    ``rank_file`` lists a byte-level vocabulary (base64 piece and rank per line).
+    ``rank_file`` lists a byte-level vocabulary (base64 piece and rank per line); its
+    special tokens are recognised inside texts.
     A longer document is cut into full pieces, the first holding what is over.
     Columns: ``doc_id``, those in ``extra``, ``piece`` (from 0), ``start`` (ids
     before it), ``length`` and ``tokens`` (its ids, 4 little-endian bytes each).
@@ -38,19 +50,20 @@ def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str
     give pieces each; null ids stay null.
     """
     keep = [doc_id, *(extra or [])]
+    special = special_tokens(rank_file)
     with open(rank_file, "rb") as lines:
         ranks = documents.sparkSession.sparkContext.broadcast(lines.read())  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=special, mergeable_ranks={
             base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.value.splitlines())})
         for batch in batches:
             for at in range(0, batch.num_rows, TOKENIZE_TEXTS):
                 part = batch.slice(at, TOKENIZE_TEXTS)
                 row, piece, start, length, tokens = [], [], [], [], []
                 for i, text in enumerate(part.column(len(keep)).to_pylist()):
-                    ids = np.array(encoding.encode_ordinary(text or "") + [end_token], "<u4")
+                    ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_token], "<u4")
                     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     if len(ids) < capacity:
                         edges = [0, len(ids)]

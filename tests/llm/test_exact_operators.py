@@ -179,8 +179,9 @@ def test_quality_counts(documents, empty):
 def test_packing(documents, empty):
     folder = os.environ["TOKENIZER_DIR"]
     reference = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    long = documents.sparkSession.createDataFrame([(-1, " ".join(t or "" for t in TEXTS))], "doc_id long, text string")
+    long = documents.sparkSession.createDataFrame(
+        [(-1, " ".join(t or "" for t in TEXTS)), (-2, "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|endoftext>")],
+        "doc_id long, text string")
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL").union(long)
     pieces = packing.cut_pieces(texts, os.path.join(folder, "byte_bpe_50k.tiktoken"), 2)
     rows = packing.pack(pieces, 3).collect()
@@ -228,6 +229,7 @@ def test_token_counts(spark, documents, empty):
         score = sum(best(p)[0] for p in parts)
         assert got[k]["log_probability"] == pytest.approx(score)
         assert got[k]["n_tokens"] == sum(best(p)[1] for p in parts)
+        assert (50256 in ids) == (r["doc_id"] == -2)
     assert got[len(TEXTS) - 9]["n_tokens"] is not None and token_counts.count_tokens(empty, pieces).count() == 0
 
 
