@@ -238,7 +238,21 @@ def _alike_beside_hub(nodes: DataFrame, percent: int, steps: Steps) -> DataFrame
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The rows of ``documents``, columns unchanged, but of each component only those with its least id."""
-    found = near_duplicates(documents, doc_id, text, shingle_words, percent)
-    rest = Steps(documents, "dropped").keep(found.where(~F.col("kept") & F.col(doc_id).isNotNull()).select(doc_id).distinct())
-    return documents.join(hinted(rest), doc_id, "left_anti").select(documents.columns)
+    """One row of each component, the one with its least id; columns unchanged.
+
+    Of rows that repeat an id one stays, that of the least text hash. Texts without an
+    id count as documents of their own, after those with one.
+    """
+    steps, own = Steps(documents, "dropped"), documents[doc_id]
+    if not documents.where(own.isNull()).isEmpty():
+        own = F.struct(own.isNull().alias("missing"), own.alias("id"),
+                       F.when(own.isNull(), F.xxhash64(documents[text])).alias("code"))
+    source = documents.withColumn("__own", own)
+    found = near_duplicates(source, "__own", text, shingle_words, percent)
+    counted = steps.keep(found.groupBy("__own").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+                         .where("n > 1 OR NOT kept"))
+    rest = source.join(hinted(counted.select("__own")), "__own", "left_anti").select(documents.columns)
+    again = source.join(hinted(counted.where("kept").select("__own")), "__own", "left_semi")
+    one = again.groupBy("__own").agg(F.min_by(F.struct(*[again[c] for c in documents.columns]),
+                                              F.xxhash64(again[text])).alias("one"))
+    return rest.union(one.select("one.*"))

@@ -11,6 +11,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import decontaminate, licenses, near_duplicates, packing, quality_rules, repeats, token_counts
 
 CLASHING = ("key", "id", "row", "label", "node", "band", "start", "length", "root", "offset")
@@ -155,6 +156,20 @@ def test_benchmark_text(spark, documents, empty):
             assert {i for run in got[k]["hits"] for i in range(run["start"], run["end"])} == hit
             assert got[k]["items"] == sorted(str(i) for i in found - {None})
         clean = decontaminate.drop_contaminated(documents, windows, max_set=max_set)
+def test_a_row_delivered_twice_stays_once(spark):
+    """Made-up rows: whole repeats, with and without an id, and a copy under another id."""
+    r = random.Random(4)
+    a, b, c, d = (" ".join(f"w{r.random()}" for _ in range(90)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, b), (None, c), (None, c), (None, a), (4, d), (5, ""), (6, None)]
+    documents = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    for given in (documents, documents.where("doc_id IS NOT NULL")):
+        once = corpus_pipeline.drop_near_copies(spark, given, "")
+        whole = corpus_pipeline.drop_repeats(spark, once, "")
+        wanted = {(1, a), (2, b), (None, c), (4, d), (5, ""), (6, None)} - ({(None, c)} if given is not documents else set())
+        assert collections.Counter((x["doc_id"], x["text"]) for x in once.collect()) == collections.Counter(wanted)
+        assert {(x["doc_id"], x["text"]) for x in whole.collect()} == {(i, t or "") for i, t in wanted}
+
+
         assert clean.count() == sum(not r["hits"] for r in got.values()) and clean.columns == documents.columns
     assert decontaminate.find_benchmark(documents, windows.where("false")).where("size(hits) > 0").count() == 0
     assert decontaminate.find_benchmark(empty, windows).count() == 0
