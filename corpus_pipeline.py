@@ -30,9 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long passages that others have too; those with nothing left go."""
+    """Documents without passages of over 50 words that stand elsewhere too; those with nothing left go."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = repeats.cut_repeats(docs, keep=others, characters=True)
+    cut = repeats.cut_repeats(docs, keep=others, characters=True, window=repeats.OVER_50_WORDS)
     return (cut.where("n_removed = 0 OR trim(kept) != ''")
             .withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns))
 

@@ -1,16 +1,17 @@
 """Exact repeats: removes the text that stands anywhere else in the corpus too.
 
-In sorted order of all suffixes, every string of ``LENGTH`` bytes that occurs
-twice starts two neighbours. Sorting every suffix would move hundreds of times
-the corpus, so most are settled in groups first:
+Texts are sequences of units, bytes or words. In sorted order of all suffixes,
+every string of ``length`` units that occurs twice starts two neighbours. Sorting
+every suffix would move hundreds of times the corpus, so most are settled in
+groups first:
 
-1. Windows of ``LENGTH`` bytes are grouped by the place of their least hashed
-   passage, which copies share. A group whose bytes all occur elsewhere is
+1. Windows of ``length`` units are grouped by the place of their least hashed
+   passage, which copies share. A group whose units all occur elsewhere is
    removed; one whose common passage occurs nowhere else stays.
 2. The rest, where copies begin, end or differ, is settled likewise in groups of
-   at most ``STEP`` windows.
+   at most ``step`` windows.
 3. What is then left are suffixes. Each is led by two tokens, hashes of the halves
-   of its first ``LENGTH`` bytes. Sampled splitters range-partition them by these,
+   of its first ``length`` units. Sampled splitters range-partition them by these,
    every partition sorts its own, and neighbours are compared, also across the
    boundaries of partitions.
 
@@ -20,6 +21,7 @@ A group of copies sends on one member only, and no step gathers a group in one t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.tables import Steps, hinted, merged
-from larder.llm.textblock import TextBlock, map_blocks
+from larder.llm.textblock import TextBlock, WordBlock, map_blocks
 
-LENGTH = 400
-PASSAGE = 81
-STEP = 16
+
+@dataclass(frozen=True)
+class Window:
+    """The shortest repeat that is removed, and the sizes by which windows are grouped."""
+
+    length: int
+    passage: int
+    step: int
+    words: bool = False
+
+    def units(self, block: TextBlock) -> TextBlock:
+        return WordBlock(block) if self.words else block
+
+
+BYTES_400 = Window(length=400, passage=81, step=16)
+OVER_50_WORDS = Window(length=51, passage=11, step=4, words=True)
 _PLACE_BITS = 24  # the rest of the hash ranks passages; equal ranks go by place
 
 _RANGES = "array<struct<first:int,last:int,anchor:int,core:long,span:long>>"
@@ -44,24 +59,25 @@ def _lists(owner: np.ndarray, n: int, **columns: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(values, list(columns)))
 
 
-def anchored_windows(block: TextBlock) -> dict:
+def anchored_windows(block: TextBlock, window: Window) -> dict:
     """All windows of each text, in runs that share their least passage (the anchor)."""
-    size = len(block.data)
-    if size < LENGTH:
+    block = window.units(block)
+    size, length, passage = len(block.data), window.length, window.passage
+    if size < length:
         return {"ranges": pa.array([[]] * block.n, pa.list_(pa.struct(
             [(c, pa.int32()) for c in ("first", "last", "anchor")] + [(c, pa.int64()) for c in ("core", "span")])))}
-    at = np.arange(size - PASSAGE + 1)
-    passages = block.hashes(at, at + PASSAGE)
+    at = np.arange(size - passage + 1)
+    passages = block.hashes(at, at + passage)
     bits = np.uint64(max(_PLACE_BITS, size.bit_length()))
     least, reach = (passages >> bits << bits) | at.astype(np.uint64), 1
-    across = LENGTH - PASSAGE + 1
+    across = length - passage + 1
     while 2 * reach <= across:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     if across > reach:
         least = np.minimum(least[:reach - across], least[across - reach:])
     anchor = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     short = np.zeros(size + 1, np.int64)  # windows that would run into the next text
-    np.add.at(short, np.maximum(block.bounds[1:] - LENGTH + 1, block.bounds[:-1]), 1)
+    np.add.at(short, np.maximum(block.bounds[1:] - length + 1, block.bounds[:-1]), 1)
     np.add.at(short, block.bounds[1:], -1)
     anchor[np.cumsum(short)[:len(anchor)] > 0] = -1
     first = np.flatnonzero(np.diff(anchor, prepend=-2))
@@ -70,14 +86,15 @@ def anchored_windows(block: TextBlock) -> dict:
     owner, anchor = block.owner(first), anchor[first]
     base = block.bounds[owner]
     return {"ranges": _lists(owner, block.n, first=first - base, last=last - base, anchor=anchor - base,
-                             core=passages[anchor], span=block.hashes(first, last + LENGTH))}
+                             core=passages[anchor], span=block.hashes(first, last + length))}
 
 
-def split_windows(block: TextBlock, ranges: pa.Array, step: int) -> dict:
+def split_windows(block: TextBlock, ranges: pa.Array, step: int, window: Window) -> dict:
     """Runs of windows cut into runs of at most ``step``, at fixed distances from their anchor.
 
     Cut into single windows, ``core`` and ``span`` are the two tokens that lead it.
     """
+    block, length = window.units(block), window.length
     lengths = ranges.value_lengths().to_numpy()
     first, last, anchor = (ranges.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last", "anchor"))
     owner = np.repeat(np.arange(block.n), lengths)
@@ -89,25 +106,25 @@ def split_windows(block: TextBlock, ranges: pa.Array, step: int) -> dict:
     begin, end = anchor - (back + 1) * step + 1, anchor - back * step
     first, last = np.maximum(begin, first[which]), np.minimum(end, last[which])
     if step == 1:
-        core = block.hashes(base + first, base + first + LENGTH // 2)
-        span = block.hashes(base + first + LENGTH // 2, base + first + LENGTH)
+        core = block.hashes(base + first, base + first + length // 2)
+        span = block.hashes(base + first + length // 2, base + first + length)
     else:
-        core = block.hashes(base + end, base + begin + LENGTH)
-        span = block.hashes(base + first, base + last + LENGTH)
+        core = block.hashes(base + end, base + begin + length)
+        span = block.hashes(base + first, base + last + length)
     return {"ranges": _lists(owner, block.n, first=first, last=last, anchor=anchor, core=core, span=span)}
 
 
-def _settle(runs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+def _settle(runs: DataFrame, length: int, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Spans to remove, and the runs of windows that are still open.
 
-    A run is removed if its bytes occur twice. It is open if its common passage
-    also occurs with other bytes around it; of equal runs one is passed on.
+    A run is removed if its units occur twice. It is open if its common passage
+    also occurs with other units around it; of equal runs one is passed on.
     """
     spans = steps.keep(runs.groupBy("core", "span").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last", "anchor")).alias("one")))
     twice = spans.where("n > 1").select("core", "span")
     removed = runs.join(twice, ["core", "span"]).select(
-        "key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+        "key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     varied = spans.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
     return removed, spans.join(varied, "core").select("one.*")
 
@@ -150,8 +167,8 @@ def repeated_suffixes(suffixes: DataFrame, steps: Steps) -> DataFrame:
 
 
 def cut_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: list[str] | None = None,
-                characters: bool = False) -> DataFrame:
-    """Every row without the bytes covered by a ``LENGTH``-byte string that also starts elsewhere.
+                characters: bool = False, window: Window = BYTES_400) -> DataFrame:
+    """Every row without the bytes covered by a string of ``window``'s length that also starts elsewhere.
 
     Elsewhere is any other place in any row, the same one included. Strings are
     judged on the given texts, and none crosses from one row to another. Columns:
@@ -162,23 +179,25 @@ def cut_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     steps = Steps(documents, "repeats")
     source = documents.withColumns({"__key": F.xxhash64(documents[doc_id], documents[text]), "__text": documents[text]})
-    found = steps.keep(map_blocks(source, "__text", ["__key"], f"ranges {_RANGES}", anchored_windows)
+    found = steps.keep(map_blocks(source, "__text", ["__key"], f"ranges {_RANGES}",
+                                  lambda block: anchored_windows(block, window))
                        .select(F.col("__key").alias("key"), F.inline("ranges")))
-    removed, open_runs = _settle(found, steps)
+    removed, open_runs = _settle(found, window.length, steps)
     spans = [removed]
-    for step in (STEP, 1):
+    for step in (window.step, 1):
         per_text = steps.keep(open_runs.groupBy("key").agg(
             F.collect_list(F.struct("first", "last", "anchor")).alias("__ranges")))
         texts = source.join(hinted(per_text, F.size("__ranges")), source["__key"] == per_text["key"])
         # Repeated rows have the same key: one of them is enough here.
         found = steps.keep(map_blocks(texts, "__text", ["__key"], f"ranges {_RANGES}",
-                                      lambda block, ranges, step=step: split_windows(block, ranges, step), ["__ranges"])
+                                      lambda block, ranges, step=step: split_windows(block, ranges, step, window),
+                                      ["__ranges"])
                            .select(F.col("__key").alias("key"), F.inline("ranges")).distinct())
         if step > 1:
-            removed, open_runs = _settle(found, steps)
+            removed, open_runs = _settle(found, window.length, steps)
             spans.append(removed)
     spans.append(repeated_suffixes(found, steps).select(
-        "key", F.col("first").alias("start"), (F.col("first") + LENGTH).alias("end")))
+        "key", F.col("first").alias("start"), (F.col("first") + window.length).alias("end")))
     every = spans[0].union(spans[1]).union(spans[2])
     cuts = steps.keep(every.groupBy("key").agg(merged(F.collect_list(F.struct("start", "end"))).alias("__cuts")))
     marked = source.join(hinted(cuts, F.size("__cuts")), source["__key"] == cuts["key"], "left")
@@ -186,6 +205,8 @@ def cut_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     def cut(block: TextBlock, cuts: pa.Array) -> dict:
         data, runs, kept, lost = block.data.tobytes(), cuts.to_pylist(), [], []
+        if window.words:
+            runs = WordBlock(block).in_bytes(runs)
         for k, own in enumerate(runs):
             begin, end = int(block.bounds[k]), int(block.bounds[k + 1])
             edges = [0, *(x for run in own or () for x in (run["start"], run["end"])), end - begin]

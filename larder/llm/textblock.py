@@ -75,6 +75,10 @@ class TextBlock:
         end = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
         return start, end, self.owner(start)
 
+    def codes(self) -> np.ndarray:
+        """An odd random number for each different item of ``data``."""
+        return _BYTE_CODES[self.data]
+
     def owner(self, position: np.ndarray) -> np.ndarray:
         """The index of the text that holds each byte position."""
         return np.searchsorted(self.bounds, position, side="right") - 1
@@ -83,7 +87,7 @@ class TextBlock:
         """64-bit hashes of byte spans; equal spans have equal hashes in every block."""
         if self._prefix is None:
             self._prefix = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data] * _power_table("up", _MULTIPLIER, len(self.data)),
+            np.cumsum(self.codes() * _power_table("up", _MULTIPLIER, len(self.data)),
                       out=self._prefix[1:])
         return mix((self._prefix[end] - self._prefix[start])
                    * _power_table("down", _INVERSE, len(self.data) + 1)[start])
@@ -93,6 +97,40 @@ class TextBlock:
         return np.bincount(owner, minlength=self.n)
 
 
+class WordBlock(TextBlock):
+    """The texts of a block as sequences of words: ``data`` holds their hashes, and positions count words.
+
+    In scripts written without spaces (Chinese, Japanese, Thai, Lao, Burmese, Khmer)
+    every character counts as a word.
+    """
+
+    def __init__(self, block: TextBlock):
+        data, size = block.data, len(block.data)
+        start, end, _ = block.words(SPACE_WORD)
+        after = np.append(data[1:], np.uint8(0))
+        alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+                               | (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F))
+                               | (data == 0xF0) & (after >= 0xA0))
+        behind = alone + np.where(data[alone] == 0xF0, 4, 3)
+        behind = behind[behind < size]
+        begins = np.zeros(size, bool)
+        begins[start] = begins[alone] = True
+        begins[behind[SPACE_WORD[data[behind]]]] = True
+        self.starts = np.flatnonzero(begins)
+        self.ends = np.minimum(end[np.searchsorted(start, self.starts, side="right") - 1],
+                               np.append(self.starts[1:], size)) if len(start) else end
+        super().__init__(block.hashes(self.starts, self.ends), np.searchsorted(self.starts, block.bounds))
+        self._bytes = block.bounds
+
+    def codes(self) -> np.ndarray:
+        return self.data | np.uint64(1)
+
+    def in_bytes(self, runs: list[list[dict] | None]) -> list[list[dict]]:
+        """Each text's runs of words (start and end) as runs of its bytes."""
+        return [[{"start": int(self.starts[first + run["start"]] - base), "end": int(self.ends[first + run["end"] - 1] - base)}
+                 for run in own or ()] for own, first, base in zip(runs, self.bounds.tolist(), self._bytes.tolist())]
+
+
 def grams(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``n`` consecutive words of one text, and the index of each first word."""
     m = len(hashes) - n + 1

@@ -82,6 +82,29 @@ def test_repeats(documents, empty):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+def test_repeats_of_over_50_words(spark):
+    """Made-up texts that share 51 short words, 50 long ones, and a passage without spaces."""
+    r = random.Random(9)
+    word = lambda n: "".join(r.choice("abcdefghij") for _ in range(n))
+    prose = lambda k, n=6: " ".join(word(n) for _ in range(k))
+    short, long, run = prose(51, 2), prose(50, 12), "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(60))
+    edge = prose(80)
+    texts = [f"{prose(30)} {short}\n{prose(9)}", f"{short} {prose(70)}", f"{prose(3)} {long} {prose(60)}",
+             f"{prose(8)} {long}", f"{prose(20)} x{run}y", f"{run} {prose(4)}", f"{prose(5)} {edge}", f"{edge[7:]} {prose(5)}",
+             "ab cd " * 60, "", None, short[:-1]]
+    words = [[m.span() for m in re.finditer(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", t or "")] for t in texts]
+    windows = lambda k: [tuple(texts[k][a:b] for a, b in words[k][i:i + 51]) for i in range(len(words[k]) - 50)]
+    seen = collections.Counter(w for k in range(len(texts)) for w in windows(k))
+    got = by_id(repeats.cut_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                    characters=True, window=repeats.OVER_50_WORDS))
+    for k, text in enumerate(texts):
+        gone = set()
+        for i, w in enumerate(windows(k)):
+            gone |= set(range(words[k][i][0], words[k][i + 50][1])) if seen[w] > 1 else set()
+        assert got[k]["kept"] == "".join(c for i, c in enumerate(text or "") if i not in gone)
+    assert [r["n_removed"] > 0 for _, r in sorted(got.items())] == [k in (0, 1, 4, 5, 6, 7, 8) for k in range(len(texts))]
+
+
 def linked_texts(texts: list[str | None], n: int = 5) -> tuple[list[set], list[int]]:
     """Every text's word shingles and the least text that links lead to, by comparing all pairs."""
     def shingles(text: str | None) -> set:
@@ -133,6 +156,20 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_row_delivered_twice_stays_once(spark):
+    """Made-up rows: whole repeats, with and without an id, and a copy under another id."""
+    r = random.Random(4)
+    a, b, c, d = (" ".join(f"w{r.random()}" for _ in range(90)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, b), (None, c), (None, c), (None, a), (4, d), (5, ""), (6, None)]
+    documents = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    for given in (documents, documents.where("doc_id IS NOT NULL")):
+        once = corpus_pipeline.drop_near_copies(spark, given, "")
+        whole = corpus_pipeline.drop_repeats(spark, once, "")
+        wanted = {(1, a), (2, b), (None, c), (4, d), (5, ""), (6, None)} - ({(None, c)} if given is not documents else set())
+        assert collections.Counter((x["doc_id"], x["text"]) for x in once.collect()) == collections.Counter(wanted)
+        assert {(x["doc_id"], x["text"]) for x in whole.collect()} == {(i, t or "") for i, t in wanted}
+
+
 def test_benchmark_text(spark, documents, empty):
     items = [(1, " ".join(TEXTS[2].split(" ")[3:40])), (2, "One, two!"), (10, " ".join(TEXTS[2].split(" ")[10:25])),
              (4, None), (5, "?"), (None, "line two")]
@@ -156,20 +193,6 @@ def test_benchmark_text(spark, documents, empty):
             assert {i for run in got[k]["hits"] for i in range(run["start"], run["end"])} == hit
             assert got[k]["items"] == sorted(str(i) for i in found - {None})
         clean = decontaminate.drop_contaminated(documents, windows, max_set=max_set)
-def test_a_row_delivered_twice_stays_once(spark):
-    """Made-up rows: whole repeats, with and without an id, and a copy under another id."""
-    r = random.Random(4)
-    a, b, c, d = (" ".join(f"w{r.random()}" for _ in range(90)) for _ in range(4))
-    rows = [(1, a), (1, a), (2, b), (3, b), (3, b), (None, c), (None, c), (None, a), (4, d), (5, ""), (6, None)]
-    documents = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
-    for given in (documents, documents.where("doc_id IS NOT NULL")):
-        once = corpus_pipeline.drop_near_copies(spark, given, "")
-        whole = corpus_pipeline.drop_repeats(spark, once, "")
-        wanted = {(1, a), (2, b), (None, c), (4, d), (5, ""), (6, None)} - ({(None, c)} if given is not documents else set())
-        assert collections.Counter((x["doc_id"], x["text"]) for x in once.collect()) == collections.Counter(wanted)
-        assert {(x["doc_id"], x["text"]) for x in whole.collect()} == {(i, t or "") for i, t in wanted}
-
-
         assert clean.count() == sum(not r["hits"] for r in got.values()) and clean.columns == documents.columns
     assert decontaminate.find_benchmark(documents, windows.where("false")).where("size(hits) > 0").count() == 0
     assert decontaminate.find_benchmark(empty, windows).count() == 0
@@ -206,6 +229,7 @@ def test_packing(documents, empty):
     for r in texts.collect():
         ids = reference.encode(r["text"] or "", add_special_tokens=False).ids + [2]
         own = of[r["doc_id"]]
+        assert (50256 in ids) == (r["doc_id"] == -2)
         assert b"".join(bytes(p["tokens"]) for p in own) == np.array(ids, "<u4").tobytes()
         assert [p["start"] for p in own] == list(np.cumsum([0] + [p["length"] for p in own])[:-1])
         assert len(own) == math.ceil(len(ids) / 1024) and all(p["length"] == 1024 for p in own[1:])
@@ -244,7 +268,13 @@ def test_token_counts(spark, documents, empty):
         score = sum(best(p)[0] for p in parts)
         assert got[k]["log_probability"] == pytest.approx(score)
         assert got[k]["n_tokens"] == sum(best(p)[1] for p in parts)
-        assert (50256 in ids) == (r["doc_id"] == -2)
+    long = ["-" * 128, "x " + "=" * 65, "一二三四五六七八九十" * 20, " " * 150 + "a", "https://example.org/" + "path/to/" * 12,
+            "a" * 64, "b" * 65]
+    rows = by_id(token_counts.count_tokens(spark.createDataFrame([*enumerate(long)], "doc_id long, text string"), pieces))
+    for k, text in enumerate(long):
+        parts = [best(w.encode()) for w in re.findall(r" ?[^ \t-\r]+|[ \t-\r]+?(?= [^ \t-\r])|[ \t-\r]+", text)]
+        assert rows[k]["log_probability"] == pytest.approx(sum(p[0] for p in parts))
+        assert (rows[k]["n_pretokens"], rows[k]["n_tokens"]) == (len(parts), sum(p[1] for p in parts))
     assert got[len(TEXTS) - 9]["n_tokens"] is not None and token_counts.count_tokens(empty, pieces).count() == 0
 
 
@@ -280,10 +310,3 @@ def test_suffix_automaton_finds_longest_passages():
                 if t[to - n:to] == words[end - n:end]} == automaton.ends[state]
 
 
-    long = ["-" * 128, "x " + "=" * 65, "一二三四五六七八九十" * 20, " " * 150 + "a", "https://example.org/" + "path/to/" * 12,
-            "a" * 64, "b" * 65]
-    rows = by_id(token_counts.count_tokens(spark.createDataFrame([*enumerate(long)], "doc_id long, text string"), pieces))
-    for k, text in enumerate(long):
-        parts = [best(w.encode()) for w in re.findall(r" ?[^ \t-\r]+|[ \t-\r]+?(?= [^ \t-\r])|[ \t-\r]+", text)]
-        assert rows[k]["log_probability"] == pytest.approx(sum(p[0] for p in parts))
-        assert (rows[k]["n_pretokens"], rows[k]["n_tokens"]) == (len(parts), sum(p[1] for p in parts))
