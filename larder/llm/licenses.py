@@ -9,7 +9,10 @@ the document.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +22,8 @@ from larder.llm.textblock import ALNUM_WORD, TextBlock, grams, map_blocks
 # Phrases that name a licence by themselves, and the label of each.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices and first conditions of common licences, as their publishers word them.
+# Notices and first conditions of common licences, as their publishers word them. The
+# whole texts are in ``license_texts``, a file for each label.
 TEMPLATES = (
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -44,6 +48,20 @@ TEMPLATES = (
 MIN_MATCH = 4     # words of the shortest passage that counts
 MAX_GAP = 8       # words that may lie between two passages of a span
 MIN_COVERED = 0.6  # share of a template that a span must cover
+MIN_PARAGRAPH = 12  # words; shorter ones, such as headings, belong to the next
+
+
+def paragraphs() -> list[tuple[str, str]]:
+    """Label and text of every paragraph of the whole licence texts."""
+    found = []
+    for file in sorted(resources.files("larder.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text = ""
+        for part in re.split(r"\n\s*\n", file.read_text(encoding="utf-8")):
+            text = f"{text} {part}"
+            if len(re.findall(r"\w+", text)) >= MIN_PARAGRAPH:
+                found.append((file.name.removesuffix(".txt"), text))
+                text = ""
+    return list(dict.fromkeys(found))
 
 
 def _word_hashes(texts: list[str]) -> list[np.ndarray]:
@@ -115,7 +133,8 @@ class SuffixAutomaton:
 class LicenseScanner:
     """Finds phrases and template spans in blocks of texts."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, phrases: dict[str, str] = PHRASES):
+    def __init__(self, templates: tuple[tuple[str, str], ...] | None = None, phrases: dict[str, str] = PHRASES):
+        templates = templates or (*TEMPLATES, *paragraphs())
         words = _word_hashes([text for _, text in templates])
         self.labels, self.sizes = [label for label, _ in templates], [len(w) for w in words]
         self.automaton = SuffixAutomaton([w.tolist() for w in words])
@@ -126,15 +145,17 @@ class LicenseScanner:
         """(label, share covered, first word, end word) of the template spans of one text.
 
         ``seeds`` are the places where ``MIN_MATCH`` words stand as in some template;
-        only passages through them can be long enough.
+        only passages through them can be long enough. Licences share wordings: of spans
+        that overlap, those of the licence that covers most of the text count.
         """
         chains: dict[int, list[tuple[int, int, int, int]]] = {}
-        found = []
+        found, covers = [], Counter()
 
         def close(which: int, chain: tuple[int, int, int, int]) -> None:
             first, end, _, covered = chain
             if covered >= MIN_COVERED * self.sizes[which]:
                 found.append((self.labels[which], covered / self.sizes[which], first, end))
+                covers[self.labels[which]] += covered
 
         for run in np.split(seeds, np.flatnonzero(np.diff(seeds) > 1) + 1):
             first = int(run[0])
@@ -157,7 +178,10 @@ class LicenseScanner:
         for which, open_chains in chains.items():
             for chain in open_chains:
                 close(which, chain)
-        return found
+        most = np.zeros(len(words), np.int64)
+        for label, _, first, end in found:
+            most[first:end] = np.maximum(most[first:end], covers[label])
+        return [s for s in found if most[s[2]:s[3]].max() == covers[s[0]]]
 
     def scan(self, block: TextBlock) -> dict[str, list | np.ndarray]:
         """Phrase places and template spans of every text of a block."""

@@ -295,6 +295,23 @@ def test_license_phrases_and_texts(spark, documents, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_later_parts_of_licenses_are_found():
+    """Paragraphs from the middle and end of licences, and whole texts, in made-up surroundings."""
+    texts = dict.fromkeys(label for label, _ in licenses.paragraphs())
+    for label in texts:
+        texts[label] = " ".join(text for own, text in licenses.paragraphs() if own == label)
+    quotes = {"mit": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+                     "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+                     "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY",
+              "apache-2.0": "6. Trademarks. This License does not grant permission to use the trade names, trademarks, service "
+                            "marks, or product names of the Licensor, except as required for reasonable and customary use in "
+                            "describing the origin of the Work and reproducing the content of the NOTICE file."}
+    scanner = licenses.LicenseScanner()
+    for label, text in [*quotes.items(), *texts.items()]:
+        spans = scanner.scan(licenses.TextBlock.of([f"an invented file {text} and its end"]))["spans"][0]
+        assert {s["label"] for s in spans} == {label}
+
+
 def test_suffix_automaton_finds_longest_passages():
     r = random.Random(3)
     texts = [[r.randrange(3) for _ in range(40)] for _ in range(4)]
