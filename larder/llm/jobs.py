@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (decontaminate, licenses, near_duplicates, packing, quality_grades, quality_rules, repeats,
+from larder.llm import (collocations, decontaminate, licenses, near_duplicates, packing, quality_grades, quality_rules, repeats,
                         token_counts, toxicity)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -86,6 +86,11 @@ def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"), score.alias("score"))
 
 
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 most coherent phrases of every language."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
+
+
 def grade_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is good enough to select."""
     documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")

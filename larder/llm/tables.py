@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import run_dir
 
 SMALL_ROWS = 500_000
+HELD_ROWS = 1_000_000  # rows that a task sums up before it passes them on
 
 
 class Steps:
@@ -38,6 +42,26 @@ def hinted(small: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(small) if size <= SMALL_ROWS else small
 
 
+def _summed(rows: pa.Table, by: list[str]) -> pa.Table:
+    return rows.group_by(by, use_threads=False).aggregate([("n", "sum")]).rename_columns([*by, "n"])
+
+
+def sum_up(parts: Iterator[pa.Table], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task's ``parts``, those equal in ``by`` summed up (column ``n``) as far as ``HELD_ROWS`` reach.
+
+    This spares the shuffle most of the rows; the sums of all tasks are added up after it.
+    """
+    held: list[pa.Table] = []
+    for part in parts:
+        held.append(part)
+        if sum(p.num_rows for p in held) > HELD_ROWS:
+            held = [_summed(pa.concat_tables(held), by)]
+            if held[0].num_rows > HELD_ROWS // 2:
+                yield from held.pop().to_batches(max_chunksize=50_000)
+    if held:
+        yield from _summed(pa.concat_tables(held), by).to_batches(max_chunksize=50_000)
+
+
 def merged(spans: Column) -> Column:
     """Spans (start and end, ints) in order, those that overlap or touch joined to one."""
     last = lambda runs: F.element_at(runs, -1)
