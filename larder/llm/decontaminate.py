@@ -106,12 +106,17 @@ def find_benchmark(documents: DataFrame, windows: DataFrame, doc_id: str = "doc_
             .select(F.col("id").alias(doc_id), "n_words", merged("spans").alias("hits"), "items"))
 
 
-def drop_contaminated(documents: DataFrame, windows: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      max_set: int = MAX_SET) -> DataFrame:
-    """The rows of ``documents``, columns unchanged, that hold no benchmark window."""
+def drop_contaminated(documents: DataFrame, windows: DataFrame, text: str = "text", max_set: int = MAX_SET) -> DataFrame:
+    """The rows of ``documents``, columns unchanged, that hold no benchmark window.
+
+    Every row is judged by its own text, whatever its id: rows that repeat an id or
+    have none are kept or dropped each. Null and empty texts are kept.
+    """
     sizes, known = _known(windows, max_set)
     if known is not None:
         return documents.where(_let(normalised_words(documents[text]),
                                     lambda words: F.size(_places(words, sizes, known)) == 0))
-    hit = find_benchmark(documents, windows, doc_id, text, max_set).where(F.size("hits") > 0).select(doc_id)
-    return documents.join(hit, doc_id, "left_anti")
+    # Equal texts are equally contaminated, so the text itself is the key.
+    coded = documents.select(F.xxhash64(documents[text]).alias("code"), documents[text].alias("text"))
+    hit = find_benchmark(coded, windows, "code", "text", max_set).where(F.size("hits") > 0).select("code").distinct()
+    return documents.join(hit, F.xxhash64(documents[text]) == hit["code"], "left_anti")

@@ -51,19 +51,28 @@ def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str
     """
     keep = [doc_id, *(extra or [])]
     special = special_tokens(rank_file)
-    with open(rank_file, "rb") as lines:
-        ranks = documents.sparkSession.sparkContext.broadcast(lines.read())  # bounded by the vocabulary
+    with open(rank_file, "rb") as lines, open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as whole:
+        files = documents.sparkSession.sparkContext.broadcast((lines.read(), whole.read()))  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        ranks, whole = files.value
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # its pattern matcher gives up on a million blanks in a row
+                from tokenizers import Tokenizer
+                return Tokenizer.from_str(whole).encode(text, add_special_tokens=False).ids
+
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=special, mergeable_ranks={
-            base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.value.splitlines())})
+            base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())})
         for batch in batches:
             for at in range(0, batch.num_rows, TOKENIZE_TEXTS):
                 part = batch.slice(at, TOKENIZE_TEXTS)
                 row, piece, start, length, tokens = [], [], [], [], []
                 for i, text in enumerate(part.column(len(keep)).to_pylist()):
-                    ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_token], "<u4")
+                    ids = np.array(encode(text or "") + [end_token], "<u4")
                     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     if len(ids) < capacity:
                         edges = [0, len(ids)]
@@ -116,13 +125,15 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-def pack(pieces: DataFrame, tasks: int, length: str = "length", capacity: int = CAPACITY,
+def pack(pieces: DataFrame, tasks: int | None = None, length: str = "length", capacity: int = CAPACITY,
          open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there; other columns pass through.
 
     Offsets of a sequence leave no gap from 0 on. Lengths lie between 1 and
     ``capacity``. Every task packs its own sequences, so the result is whole
-    whichever attempt of a task counts.
+    whichever attempt of a task counts. Pieces are dealt evenly to ``tasks`` tasks;
+    without that number they are packed where they are, which moves no tokens and
+    leaves one more sequence or two unfilled for each partition.
     """
     if {"sequence_id", "offset"} & set(pieces.columns):
         pieces = pieces.drop("sequence_id", "offset")
@@ -140,7 +151,7 @@ def pack(pieces: DataFrame, tasks: int, length: str = "length", capacity: int =
 
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
-    return pieces.repartition(tasks).mapInArrow(run, schema)
+    return (pieces.repartition(tasks) if tasks else pieces).mapInArrow(run, schema)
 
 
 def packing_tasks(documents: DataFrame) -> int:

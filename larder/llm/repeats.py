@@ -10,17 +10,18 @@ groups first:
    removed; one whose common passage occurs nowhere else stays.
 2. The rest, where copies begin, end or differ, is settled likewise in groups of
    at most ``step`` windows.
-3. What is then left are suffixes. Each is led by two tokens, hashes of the halves
-   of its first ``length`` units. Sampled splitters range-partition them by these,
-   every partition sorts its own, and neighbours are compared, also across the
-   boundaries of partitions.
+3. What is then left are suffixes. Sampled splitters range-partition them by their
+   leading tokens, as they stand in the text. Every bucket is put in order by a
+   multikey quicksort: suffixes that begin alike are told apart by the next token,
+   and in the end by a hash of the rest of their first ``length`` units. Neighbours
+   are compared, also across the boundaries of buckets.
 
 A group of copies sends on one member only, and no step gathers a group in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,18 +45,27 @@ class Window:
     def units(self, block: TextBlock) -> TextBlock:
         return WordBlock(block) if self.words else block
 
+    def tokens(self, block: TextBlock, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two tokens that lead the suffixes ``at`` some units (words, or eight bytes each), and a hash of the rest."""
+        width = 1 if self.words else 8
+        units = block.data if self.words else np.ndarray((max(0, len(block.data) - 7),), ">u8", block.data.tobytes(), strides=(1,))
+        return units[at], units[at + width], block.hashes(at + 2 * width, at + self.length)
+
 
 BYTES_400 = Window(length=400, passage=81, step=16)
 OVER_50_WORDS = Window(length=51, passage=11, step=4, words=True)
 _PLACE_BITS = 24  # the rest of the hash ranks passages; equal ranks go by place
 
+HOT_GROUPS = 50_000
+BUCKET_ROWS = 2_000_000
+TOKENS = ["lead", "next", "rest"]
+
 _RANGES = "array<struct<first:int,last:int,anchor:int,core:long,span:long>>"
 
 
 def _lists(owner: np.ndarray, n: int, **columns: np.ndarray) -> pa.Array:
     ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=n)))).astype(np.int32)
-    kinds = {"first": np.int32, "last": np.int32, "anchor": np.int32, "core": np.int64, "span": np.int64}
-    values = [pa.array(v.view(np.int64) if v.dtype == np.uint64 else v.astype(kinds[c])) for c, v in columns.items()]
+    values = [pa.array(v.astype(np.uint64).view(np.int64) if v.dtype.kind == "u" else v.astype(np.int32)) for v in columns.values()]
     return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(values, list(columns)))
 
 
@@ -90,10 +100,7 @@ def anchored_windows(block: TextBlock, window: Window) -> dict:
 
 
 def split_windows(block: TextBlock, ranges: pa.Array, step: int, window: Window) -> dict:
-    """Runs of windows cut into runs of at most ``step``, at fixed distances from their anchor.
-
-    Cut into single windows, ``core`` and ``span`` are the two tokens that lead it.
-    """
+    """Runs of windows cut into runs of at most ``step``, at fixed distances from their anchor."""
     block, length = window.units(block), window.length
     lengths = ranges.value_lengths().to_numpy()
     first, last, anchor = (ranges.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last", "anchor"))
@@ -105,15 +112,22 @@ def split_windows(block: TextBlock, ranges: pa.Array, step: int, window: Window)
     owner, anchor, base = owner[which], anchor[which], block.bounds[owner[which]]
     begin, end = anchor - (back + 1) * step + 1, anchor - back * step
     first, last = np.maximum(begin, first[which]), np.minimum(end, last[which])
-    if step == 1:
-        core = block.hashes(base + first, base + first + length // 2)
-        span = block.hashes(base + first + length // 2, base + first + length)
-    else:
-        core = block.hashes(base + end, base + begin + length)
-        span = block.hashes(base + first, base + last + length)
+    core = block.hashes(base + end, base + begin + length)
+    span = block.hashes(base + first, base + last + length)
     return {"ranges": _lists(owner, block.n, first=first, last=last, anchor=anchor, core=core, span=span)}
 
 
+def single_suffixes(block: TextBlock, ranges: pa.Array, window: Window) -> dict:
+    """The suffix at every window of the given runs: its place and its tokens."""
+    block = window.units(block)
+    first, last = (ranges.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+    size = last - first + 1
+    owner = np.repeat(np.repeat(np.arange(block.n), ranges.value_lengths().to_numpy()), size)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size - first, size)
+    tokens = window.tokens(block, block.bounds[owner] + place)
+    return {"suffixes": _lists(owner, block.n, first=place, **dict(zip(TOKENS, tokens)))}
+
+
 def _settle(runs: DataFrame, length: int, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Spans to remove, and the runs of windows that are still open.
 
@@ -122,48 +136,54 @@ def _settle(runs: DataFrame, length: int, steps: Steps) -> tuple[DataFrame, Data
     """
     spans = steps.keep(runs.groupBy("core", "span").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last", "anchor")).alias("one")))
-    twice = spans.where("n > 1").select("core", "span")
-    removed = runs.join(twice, ["core", "span"]).select(
-        "key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    # A group that holds a large share of all runs would meet in one task. There are few of those.
+    large = F.col("n") * HOT_GROUPS > (spans.agg(F.sum("n")).first()[0] or 0)
+    hot = F.broadcast(spans.where((F.col("n") > 1) & large).select("core", "span"))  # HOT_GROUPS rows at most
+    found = runs.join(hot, ["core", "span"]).union(runs.join(hot, ["core", "span"], "left_anti").join(
+        spans.where((F.col("n") > 1) & ~large).select("core", "span"), ["core", "span"]))
+    removed = found.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     varied = spans.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
     return removed, spans.join(varied, "core").select("one.*")
 
 
+def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
+    """Row numbers in order of their tokens. Only rows that are equal so far are sorted by the next token."""
+    order = np.argsort(tokens[0])
+    new = np.append(True, tokens[0][order][1:] != tokens[0][order][:-1])
+    for token in tokens[1:]:
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(tied):
+            break
+        run, rows = np.cumsum(new)[tied], order[tied]
+        order[tied] = rows[np.lexsort((token[rows], run))]
+        new[1:] |= token[order][1:] != token[order][:-1]
+    return order
+
+
 def repeated_suffixes(suffixes: DataFrame, steps: Steps) -> DataFrame:
-    """``key`` and ``first`` of the suffixes whose leading tokens ``core`` and ``span`` another has too."""
-    order = ["core", "span", "key", "first"]
-    ordered = suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    """``key`` and ``first`` of the suffixes (a written table) whose tokens another has too."""
+    buckets = max(int(steps.spark.conf.get("spark.sql.shuffle.partitions")), suffixes.count() // BUCKET_ROWS + 1)
+    # Place in the text is the last of the splitters' columns, so equal suffixes may fill several buckets.
+    dealt = suffixes.select(*TOKENS, "key", "first").repartitionByRange(buckets, *TOKENS, "key", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, same_as_held = None, False  # the last row so far, and whether it equals the one before it
-
-        def out(rows: pa.Table, again: np.ndarray, edge: np.ndarray) -> Iterator[pa.RecordBatch]:
-            table = rows.append_column("again", pa.array(again)).append_column("edge", pa.array(edge))
-            yield from table.filter(pa.array(again | edge)).to_batches()
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            opening = held is None
-            rows = rows if opening else pa.concat_tables([held, rows])
-            core, span = rows.column("core").to_numpy(), rows.column("span").to_numpy()
-            same = np.concatenate(([same_as_held], (core[1:] == core[:-1]) & (span[1:] == span[:-1]), [False]))
-            edge = np.zeros(len(core), bool)
-            edge[0] = opening
-            if len(core) == 1:
-                held, same_as_held = rows, False
-                continue
-            yield from out(rows.slice(0, len(core) - 1), (same[:-1] | same[1:])[:-1], edge[:-1])
-            held, same_as_held = rows.slice(len(core) - 1), bool(same[-2])
-        if held is not None:
-            yield from out(held, np.array([same_as_held]), np.array([True]))
-
-    marked = steps.keep(ordered.mapInArrow(run, "core long, span long, key long, first int, again boolean, edge boolean"))
-    across = (marked.where("edge").groupBy("core", "span").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("core", "span"))
+        bucket = pa.Table.from_batches(some) if (some := [b for b in batches if b.num_rows]) else None
+        if bucket is None:
+            return
+        tokens = [bucket.column(c).to_numpy() for c in TOKENS]
+        order = multikey_order(tokens)
+        same = np.all([t[order][1:] == t[order][:-1] for t in tokens], axis=0)
+        again = np.append(False, same) | np.append(same, False)
+        edge = np.zeros(len(order), bool)
+        edge[[0, -1]] = True
+        chosen = again | edge
+        yield from (bucket.take(pa.array(order[chosen])).append_column("again", pa.array(again[chosen]))
+                    .append_column("edge", pa.array(edge[chosen])).to_batches())
+
+    marked = steps.keep(dealt.mapInArrow(run, "lead long, next long, rest long, key long, first int, again boolean, edge boolean"))
+    across = marked.where("edge").groupBy(*TOKENS).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*TOKENS)
     return (marked.where("again").select("key", "first")
-            .union(marked.where("edge AND NOT again").join(across, ["core", "span"]).select("key", "first")))
+            .union(marked.where("edge AND NOT again").join(across, TOKENS).select("key", "first")))
 
 
 def cut_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: list[str] | None = None,
@@ -184,18 +204,19 @@ def cut_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                        .select(F.col("__key").alias("key"), F.inline("ranges")))
     removed, open_runs = _settle(found, window.length, steps)
     spans = [removed]
-    for step in (window.step, 1):
-        per_text = steps.keep(open_runs.groupBy("key").agg(
-            F.collect_list(F.struct("first", "last", "anchor")).alias("__ranges")))
+
+    def again(runs: DataFrame, compute: Callable[..., dict], kind: str) -> DataFrame:
+        """What ``compute`` finds in the texts of the open runs. Of repeated rows, which have one key, one is enough."""
+        per_text = steps.keep(runs.groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("__ranges")))
         texts = source.join(hinted(per_text, F.size("__ranges")), source["__key"] == per_text["key"])
-        # Repeated rows have the same key: one of them is enough here.
-        found = steps.keep(map_blocks(texts, "__text", ["__key"], f"ranges {_RANGES}",
-                                      lambda block, ranges, step=step: split_windows(block, ranges, step, window),
-                                      ["__ranges"])
-                           .select(F.col("__key").alias("key"), F.inline("ranges")).distinct())
-        if step > 1:
-            removed, open_runs = _settle(found, window.length, steps)
-            spans.append(removed)
+        return steps.keep(map_blocks(texts, "__text", ["__key"], kind, compute, ["__ranges"])
+                          .select(F.col("__key").alias("key"), F.inline(kind.split(" ")[0])).distinct())
+
+    found = again(open_runs, lambda block, ranges: split_windows(block, ranges, window.step, window), f"ranges {_RANGES}")
+    removed, open_runs = _settle(found, window.length, steps)
+    spans.append(removed)
+    found = again(open_runs, lambda block, ranges: single_suffixes(block, ranges, window),
+                  "suffixes array<struct<first:int,lead:long,next:long,rest:long>>")
     spans.append(repeated_suffixes(found, steps).select(
         "key", F.col("first").alias("start"), (F.col("first") + window.length).alias("end")))
     every = spans[0].union(spans[1]).union(spans[2])

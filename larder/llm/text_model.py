@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.tables import Steps
 from larder.llm.textblock import ALNUM_WORD, TextBlock, grams, map_blocks
 
 TRAINING_ROWS = 6000
@@ -151,23 +152,26 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: Column, doc_
     """``text`` and ``label`` of at most ``limit`` labelled documents, chosen by the hash of their id.
 
     Rows without an id or a label are not labelled. The chosen ids are at most
-    ``limit`` rows, which bounds the broadcast.
+    ``limit`` rows, which bounds the broadcast. The sample is written once; its columns
+    ``place`` and ``copy`` put it in an order that does not depend on partitions.
     """
     chosen = (labels.select(labels[doc_id].alias("__id"), label.alias("label"))
               .where("__id IS NOT NULL AND label IS NOT NULL").distinct()
               .orderBy(F.xxhash64("__id"), "__id", "label").limit(limit))
-    return (documents.select(documents[doc_id].alias("__id"), documents[text].alias("text"))
-            .join(F.broadcast(chosen), "__id").select("text", "label"))
+    texts = documents.select(documents[doc_id].alias("__id"), documents[text].alias("text"))
+    return Steps(documents, "training").keep(texts.join(F.broadcast(chosen), "__id").select(
+        F.xxhash64("__id").alias("place"), F.xxhash64("text").alias("copy"), "text", "label"))
 
 
 def term_rows(sample: DataFrame, terms: Terms) -> tuple[list[np.ndarray], np.ndarray]:
-    """Terms and label of each sampled text, brought to the driver."""
+    """Terms and label of each sampled text, in order, brought to the driver."""
     def compute(block: TextBlock) -> dict:
         owner, term = terms.of(block)
         ends = np.concatenate(([0], np.cumsum(block.count(owner)))).astype(np.int32)
         return {"terms": pa.ListArray.from_arrays(pa.array(ends), pa.array(term.astype(np.int32)))}
 
-    rows = map_blocks(sample, "text", ["label"], "terms array<int>", compute).toArrow()
+    order = ["place", "copy", "label"]
+    rows = map_blocks(sample, "text", order, "terms array<int>", compute).toArrow().sort_by([(c, "ascending") for c in order])
     got = rows.column("terms").combine_chunks()
     if not len(got):
         return [], np.zeros(0)

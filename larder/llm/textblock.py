@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 19
+COPIED_TEXTS = 2048  # of a batch, at a time
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 & ~7 | 3
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -147,17 +148,16 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, TextBlock
     """The texts (null: empty) in blocks, each with the rows that it covers."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if len(texts) == 0:
-        return
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield slice(at, to), TextBlock(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
-        at = to
+    for first in range(0, len(texts), COPIED_TEXTS):
+        some = pc.fill_null(texts.slice(first, COPIED_TEXTS).cast(pa.large_string()), "")
+        _, offsets, data = some.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[some.offset:some.offset + len(some) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        at = 0
+        while at < len(some):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
+            yield slice(first + at, first + to), TextBlock(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+            at = to
 
 
 def map_blocks(df: DataFrame, text: str, keep: list[str], schema: str,
@@ -172,16 +172,18 @@ def map_blocks(df: DataFrame, text: str, keep: list[str], schema: str,
 
     added = StructType.fromDDL(schema)
     given = given or []
-    source = df.select(*[df[c] for c in keep], df[text].cast("string").alias("__text"), *[df[c] for c in given])
+    own = dict(df.dtypes)[text] == "string" and text in keep  # then it needs to be sent once only
+    source = df.select(*[df[c] for c in keep], *([] if own else [df[text].cast("string").alias("__text")]), *[df[c] for c in given])
     kept = StructType(source.schema.fields[:len(keep)])
+    at, more = (keep.index(text), len(keep)) if own else (len(keep), len(keep) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
         kinds = {f.name: to_arrow_type(f.dataType) for f in added.fields}
         for batch in batches:
-            for rows, block in blocks(batch.column(len(keep))):
+            for rows, block in blocks(batch.column(at)):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                values = compute(block, *[part.column(len(keep) + 1 + i) for i in range(len(given))])
+                values = compute(block, *[part.column(more + i) for i in range(len(given))])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in range(len(keep))]
                     + [v if isinstance(v := values[c], pa.Array) else pa.array(v, kind)

@@ -57,7 +57,7 @@ def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     prior = np.log(share / (1 - share))
     if not 0 < toxic.sum() < len(toxic):
         return np.append(np.zeros(1 << TERMS.bits, np.float32), prior)
-    mentions = [r["text"] for r in taken.where(F.col("text").rlike(_ANY)).select("text").collect()]
+    mentions = [r["text"] for r in taken.where(F.col("text").rlike(_ANY)).orderBy("place", "copy").select("text").collect()]
     pairs = [_terms(t) for m in mentions for t in (m, swap_identity_terms(m))]
     held = np.arange(len(rows)) % 5 == 4
     x = Examples([r for r, h in zip(rows, held) if not h], TERMS.bits)
