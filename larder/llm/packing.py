@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from larder.llm.textblock import in_small_batches
+
 CAPACITY = 1024
 OPEN_SEQUENCES = 8192
 DOCUMENTS_PER_TASK = 100_000
@@ -88,7 +90,7 @@ def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str
     source = documents.select(*[documents[c] for c in keep], documents[text].cast("string").alias("__text"))
     schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(
         "piece int, start long, length long, tokens binary").fields)
-    return source.mapInArrow(run, schema)
+    return in_small_batches(source).mapInArrow(run, schema)
 
 
 class OpenSequences:

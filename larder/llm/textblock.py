@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 19
 COPIED_TEXTS = 2048  # of a batch, at a time
+TEXTS_AT_ONCE = 1000  # sent to Python in one batch
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 & ~7 | 3
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -160,6 +161,18 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, TextBlock
             at = to
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after its session is told to send Python at most ``TEXTS_AT_ONCE`` rows at once.
+
+    Spark's usual batch of 10,000 rows suits numbers. With texts it takes a hundred
+    megabytes or more on either side, for every task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= TEXTS_AT_ONCE:
+        df.sparkSession.conf.set(name, TEXTS_AT_ONCE)
+    return df
+
+
 def map_blocks(df: DataFrame, text: str, keep: list[str], schema: str,
                compute: Callable[..., dict], given: list[str] | None = None) -> DataFrame:
     """One row per row of ``df``: the columns ``keep`` and those that ``compute`` returns.
@@ -190,4 +203,4 @@ def map_blocks(df: DataFrame, text: str, keep: list[str], schema: str,
                        for c, kind in kinds.items()],
                     names=[*keep, *kinds])
 
-    return source.mapInArrow(run, StructType(kept.fields + added.fields))
+    return in_small_batches(source).mapInArrow(run, StructType(kept.fields + added.fields))
