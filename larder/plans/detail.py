@@ -225,14 +225,12 @@ class DetailLayer:
         o = o.withColumn("order_ts", parse_second_text(F.col("date")))
         restaurants = self.dim_restaurants.select(
             F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
-        times = self.dim_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
         users = self.dim_users.select(F.col("user_id").alias("user_key"), F.col("id").alias("user_id"))
         couriers = self.dim_couriers.select(F.col("courier_id").alias("courier_key"),
                                             F.col("id").alias("courier_id"))
         resolved = (self.order_courier_resolution.select("order_key", "courier_key")
                     .join(couriers, "courier_key"))
-        joined = (o.join(restaurants, "restaurant_key", "left")
-                  .join(times, "order_ts", "left")
+        joined = (self._with_timestamp_id(o).join(restaurants, "restaurant_key", "left")
                   .join(users, "user_key", "left")
                   .join(resolved, "order_key", "left"))
         rules = [
@@ -245,6 +243,14 @@ class DetailLayer:
             rules.append(("no_courier", F.col("courier_id").isNull()))
         return joined.withColumn("reason", first_failure(rules))
 
+    def _with_timestamp_id(self, orders: DataFrame) -> DataFrame:
+        """The time dimension has every valid time of a final order. Hashed ids therefore need
+        no look-up in it, which would scan all orders once more."""
+        if self.ids is hashed:
+            return orders.withColumn("timestamp_id", F.when(F.col("order_ts").isNotNull(), F.xxhash64("order_ts")))
+        times = self.dim_timestamps.select(F.col("ts").alias("order_ts"), F.col("id").alias("timestamp_id"))
+        return orders.join(times, "order_ts", "left")
+
     @cached_property
     def dim_orders(self) -> DataFrame:
         loaded = self._order_checks.where(F.col("reason").isNull()).select(

@@ -2,7 +2,8 @@
 
 Facts are aggregated to one row per order before any join, so the joins run
 at order grain and the final group-by gets a map-side partial aggregate.
-Sums stay exact decimals; each published figure is rounded once.
+Joins go by business keys, so the marts don't depend on how surrogate ids are
+made. Sums stay exact decimals; each published figure is rounded once.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ EPOCH = dt.date(1970, 1, 1)
 
 
 def order_sums(facts: DataFrame) -> DataFrame:
-    """Per order surrogate: fact lines, total, bonus paid and granted."""
-    return facts.groupBy("order_id").agg(
+    """Per order: fact lines, total, bonus paid and granted."""
+    return facts.groupBy("order_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_sum").alias("total"),
         F.sum("bonus_payment").alias("bonus_payment"),
@@ -38,14 +39,11 @@ def settlement_report(dim_restaurants: DataFrame, dim_orders: DataFrame, facts:
     the date of the order's time, which the order dimension carries.
     """
     orders = (dim_orders.where(F.col("order_status") == "CLOSED")
-              .select(F.col("id").alias("order_id"), "restaurant_id",
-                      F.to_date("order_ts").alias("settlement_date")))
+              .select("order_key", "restaurant_key", F.to_date("order_ts").alias("settlement_date")))
     if since is not None:
         orders = orders.where(F.col("settlement_date") >= F.lit(since))
-    restaurants = dim_restaurants.select(F.col("id").alias("restaurant_id"),
-                                         F.col("restaurant_id").alias("restaurant_key"),
-                                         "restaurant_name")
-    per_order = orders.join(order_sums(facts), "order_id").join(restaurants, "restaurant_id")
+    restaurants = dim_restaurants.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
+    per_order = orders.join(order_sums(facts), "order_key").join(restaurants, "restaurant_key")
     g = per_order.groupBy("restaurant_key", "restaurant_name", "settlement_date").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.sum("total").alias("total"),
@@ -107,7 +105,7 @@ def courier_ledger(dim_couriers: DataFrame, dim_orders: DataFrame, facts: DataFr
     An order counts (any status) when it has fact rows and deliveries carrying
     its key and its courier.
     """
-    orders = dim_orders.select(F.col("id").alias("order_id"), "order_key", "courier_key",
+    orders = dim_orders.select("order_key", "courier_key",
                                F.year("order_ts").alias("settlement_year"),
                                F.month("order_ts").alias("settlement_month"))
     deliveries = (dim_deliveries.where(F.col("order_key").isNotNull())
@@ -117,7 +115,7 @@ def courier_ledger(dim_couriers: DataFrame, dim_orders: DataFrame, facts: DataFr
                        F.sum(_exact_rate()).alias("rate_sum"),
                        F.count(F.lit(1)).alias("deliveries")))
     couriers = dim_couriers.select(F.col("courier_id").alias("courier_key"), "courier_name")
-    per_order = (orders.join(order_sums(facts), "order_id")
+    per_order = (orders.join(order_sums(facts), "order_key")
                  .join(deliveries, ["order_key", "courier_key"])
                  .join(couriers, "courier_key"))
     g = per_order.groupBy(F.col("courier_key").alias("courier_id"), "courier_name",
@@ -140,10 +138,10 @@ def courier_ledger_as_written(dim_couriers: DataFrame, dim_orders: DataFrame, fa
     the rating is D's mean. Both sides are aggregated first and multiplied, so
     no row pairs are formed.
     """
-    orders = dim_orders.select(F.col("id").alias("order_id"), "courier_key",
+    orders = dim_orders.select("order_key", "courier_key",
                                F.year("order_ts").alias("settlement_year"),
                                F.month("order_ts").alias("settlement_month"))
-    month_facts = (orders.join(order_sums(facts), "order_id")
+    month_facts = (orders.join(order_sums(facts), "order_key")
                    .groupBy("courier_key", "settlement_year", "settlement_month")
                    .agg(F.count(F.lit(1)).alias("orders_count"),
                         F.sum("lines").alias("fact_rows"),

@@ -43,3 +43,10 @@ def test_cut_is_pushed_into_scans(spark):
 def test_order_scans_leave_out_items_and_history(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "final_status" in text and "order_items" not in text and "statuses" not in text
+
+
+@pytest.mark.parametrize("name", ["settlement_report", "courier_ledger"])
+def test_marts_scan_orders_twice_at_most(spark, name):
+    """Once for the sales lines' orders and once for the orders that are summed up."""
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert text.count("final_status:string") <= 2
