@@ -315,7 +315,7 @@ def settlement_backfill(spark: SparkSession, source_dir: str,
 def courier_ledger_merge(spark: SparkSession, source_dir: str,
                          cut: dt.datetime = dt.datetime(2023, 2, 1)) -> DataFrame:
     from larder.plans.incremental import ledger_two_runs
-    return ledger_two_runs(Feeds.read(spark, source_dir), cut)
+    return ledger_two_runs(Feeds.read(spark, source_dir), cut, _store(spark, "ledger"))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,6 +324,62 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(_store(spark, "warehouse")).refresh(Feeds.read(spark, source_dir))
 
 
+def warehouse_refresh_second_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two refreshes of the same feeds: rows of every table after each, and whether its stored files stayed the same."""
+    from larder.operators.store import TableStore
+    from larder.plans.warehouse import SCHEMAS, Warehouse
+    store, feeds, rows, files = _store(spark, "warehouse-twice"), Feeds.read(spark, source_dir), [], []
+    for _ in range(2):
+        store = TableStore(spark, store.root)  # knows only what is stored
+        rows.append({r["table_name"]: r["rows"] for r in Warehouse(store).refresh(feeds).collect()})
+        files.append({name: (store.current(name), store.files(name).agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))).first()) for name in SCHEMAS})
+    return spark.createDataFrame([(name, rows[0][name], rows[1][name], files[0][name] == files[1][name]) for name in rows[0]],
+                                 "table_name string, rows_first long, rows_second long, snapshot_unchanged boolean")
+
+
+def warehouse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row that a refresh into an empty warehouse sets aside, with its table and the first reason."""
+    from larder.plans.warehouse import Warehouse
+    warehouse = Warehouse(_store(spark, "warehouse-rejects"))
+    warehouse.refresh(Feeds.read(spark, source_dir))
+    return warehouse.rejects()
+
+
+def load_metrics(spark: SparkSession, source_dir: str, cut: dt.datetime = dt.datetime(2023, 3, 1, 1, 30)) -> DataFrame:
+    """Rows that a refresh inserts and changes in a warehouse last refreshed at ``cut``."""
+    from larder.plans.warehouse import Warehouse
+    warehouse, feeds = Warehouse(_store(spark, "warehouse-metrics")), Feeds.read(spark, source_dir)
+    warehouse.refresh(feeds.before(cut))
+    warehouse.refresh(feeds)
+    return warehouse.load_metrics()
+
+
+def check_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.field_checks import check_rows as check
+    from larder.plans.layers import StagedFromFeeds
+    return check(StagedFromFeeds(Feeds.read(spark, source_dir)))
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.field_checks import check_foreign_key as check
+    from larder.plans.layers import StagedFromFeeds
+    return check(StagedFromFeeds(Feeds.read(spark, source_dir)))
+
+
+def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.menus import menu_price_history as history
+    return history(Feeds.read(spark, source_dir).restaurant_docs)
+
+
+def loyalty_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.loyalty import loyalty_rank_review as review
+    feeds = Feeds.read(spark, source_dir)
+    d = detail_from_feeds(feeds)
+    return review(staging.stage_ranks(feeds.loyalty_ranks), staging.stage_bonus_users(feeds.loyalty_users),
+                  d.staged.events, d.dim_orders, d.fact_product_sales)
+
+
 def late_orders_unsettled(spark: SparkSession, source_dir: str) -> DataFrame:
     from larder.plans.reports import late_orders_unsettled as report
     return report(_detail(spark, source_dir), Feeds.read(spark, source_dir))

@@ -46,6 +46,20 @@ def upsert_newer(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
     return last_write_wins(both, keys, ordering).select(*target.columns)
 
 
+def changed_rows(current: DataFrame, fresh: DataFrame, key: str | Sequence[str],
+                 ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``fresh`` whose key ``current`` lacks, or whose other columns differ there.
+
+    The column ``_new`` tells which of both. Columns in ``ignore`` may differ. Keys are
+    unique in either table and never null.
+    """
+    keys = _cols(key)
+    compared = F.struct(*[F.col(c) for c in fresh.columns if c not in keys and c not in ignore], F.lit(True))
+    old = current.select(*keys, compared.alias("_old"))
+    return (fresh.join(old, keys, "left").where(~F.col("_old").eqNullSafe(compared))
+            .withColumn("_new", F.col("_old").isNull()).select(*fresh.columns, "_new"))
+
+
 def hash_ids(df: DataFrame, key: str | Sequence[str], name: str = "id") -> DataFrame:
     """Surrogate id as a 64-bit hash of the business key.
 

@@ -218,7 +218,7 @@ class DetailLayer:
     # --- order dimension --------------------------------------------------------
 
     @cached_property
-    def _order_checks(self) -> DataFrame:
+    def order_checks(self) -> DataFrame:
         o = self._order_docs
         if self.orders_to_check is not None:
             o = o.join(self.orders_to_check.select("object_id"), "object_id", "left_semi")
@@ -253,20 +253,20 @@ class DetailLayer:
 
     @cached_property
     def dim_orders(self) -> DataFrame:
-        loaded = self._order_checks.where(F.col("reason").isNull()).select(
+        loaded = self.order_checks.where(F.col("reason").isNull()).select(
             "order_key", "order_status", "restaurant_key", "order_ts", "user_key", "courier_key",
             "restaurant_id", "timestamp_id", "user_id", "courier_id")
         return self.ids(loaded, "order_key", "dm_orders").select(*schemas.columns(schemas.DM_ORDERS))
 
     @cached_property
     def order_rejects(self) -> DataFrame:
-        return count_by_reason(self._order_checks.where(F.col("reason").isNotNull()),
+        return count_by_reason(self.order_checks.where(F.col("reason").isNotNull()),
                                ORDER_REJECT_REASONS, "orders")
 
     # --- sales fact -------------------------------------------------------------
 
     @cached_property
-    def _payment_lines(self) -> DataFrame:
+    def payment_lines(self) -> DataFrame:
         """Every payment line of parseable bonus transactions, checked, with its first failure."""
         events = self.staged.events if self.events_to_read is None else self.events_to_read
         ev = (events.where(F.col("event_type") == EVENT_TYPE)
@@ -298,7 +298,7 @@ class DetailLayer:
 
     @cached_property
     def kept_lines(self) -> DataFrame:
-        return self._payment_lines.where(F.col("reason").isNull())
+        return self.payment_lines.where(F.col("reason").isNull())
 
     @cached_property
     def winning_lines(self) -> DataFrame:
@@ -312,7 +312,7 @@ class DetailLayer:
 
     @cached_property
     def fact_orphans(self) -> DataFrame:
-        return (self._payment_lines.where(F.col("reason").isNotNull())
+        return (self.payment_lines.where(F.col("reason").isNotNull())
                 .select("event_id", "position", "order_key", "product_key", "reason"))
 
     @cached_property

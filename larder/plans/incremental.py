@@ -13,10 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.operators.merge import last_write_wins, upsert, upsert_newer
+from larder.operators.store import TableStore
 from larder.plans import marts
 from larder.plans.detail import DetailLayer, fact_columns
 from larder.plans.layers import StagedFromFeeds, detail_from_feeds
+from larder.plans.warehouse import merge_months
 from larder.sources.raw import Feeds
 
 
@@ -26,7 +29,7 @@ def orders_two_runs(feeds: Feeds, cut: dt.datetime) -> DataFrame:
     staged2 = StagedFromFeeds(feeds)
     changed = staged2.orders.join(run1.staged.orders.select("object_id", "update_ts"),
                                   ["object_id", "update_ts"], "left_anti")
-    rejected = run1._order_checks.where(F.col("reason").isNotNull()).select("object_id")
+    rejected = run1.order_checks.where(F.col("reason").isNotNull()).select("object_id")
     recheck = changed.select("object_id").unionByName(rejected).distinct()
     run2 = DetailLayer(staged2, orders_to_check=recheck)
     return upsert(run1.dim_orders, run2.dim_orders, "order_key")
@@ -66,10 +69,13 @@ def settlement_two_runs(feeds: Feeds, cut: dt.datetime) -> DataFrame:
                                              run2.fact_product_sales)
 
 
-def ledger_two_runs(feeds: Feeds, cut: dt.datetime) -> DataFrame:
-    """Courier ledger computed before ``cut``, merged with the ledger over all feeds."""
-    old = detail_from_feeds(feeds.before(cut))
-    new = detail_from_feeds(feeds)
-    l0 = marts.courier_ledger(old.dim_couriers, old.dim_orders, old.fact_product_sales, old.dim_deliveries)
-    n = marts.courier_ledger(new.dim_couriers, new.dim_orders, new.fact_product_sales, new.dim_deliveries)
-    return marts.merge_ledger(l0, n)
+def ledger_two_runs(feeds: Feeds, cut: dt.datetime, store: TableStore) -> DataFrame:
+    """Courier ledger computed and stored before ``cut``, then merged with the ledger over all feeds.
+
+    The ledger is stored by month, and the second run rewrites only months that change.
+    """
+    for seen in (feeds.before(cut), feeds):
+        d = detail_from_feeds(seen)
+        ledger = marts.courier_ledger(d.dim_couriers, d.dim_orders, d.fact_product_sales, d.dim_deliveries)
+        merge_months(store, "dm_courier_ledger", schemas.DM_COURIER_LEDGER, ledger, marts.LEDGER_KEY, marts.ledger_month())
+    return store.read("dm_courier_ledger", schemas.DM_COURIER_LEDGER)

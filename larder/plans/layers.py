@@ -31,6 +31,10 @@ class StagedFromFeeds:
     def order_fields(self):
         return staging.order_fields(self.feeds.order_docs)
 
+    @cached_property
+    def bonus_users(self):
+        return staging.stage_bonus_users(self.feeds.loyalty_users)
+
     @cached_property
     def events(self):
         return staging.stage_events(self.feeds.bonus_outbox)

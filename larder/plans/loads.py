@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators.incremental import read_cursor, scan_after_id, scan_after_ts, write_cursor
-from larder.operators.merge import upsert, upsert_newer
 from larder.operators.store import TableStore
 from larder.plans import staging
 
@@ -72,10 +71,9 @@ class IdFeed:
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last")).first()
         if stats["n"] == 0:
             return RunReport(0, 0, cursor)
-        store.write(self.table, upsert(store.read(self.table, self.schema), self.stage(batch), "id"))
+        store.upsert(self.table, self.stage(batch), "id")
         if self.rejects is not None:
-            old = store.read(self.reject_table, batch.schema.add("reason", "string"))
-            store.write(self.reject_table, upsert(old, self.rejects(batch), "id"))
+            store.upsert(self.reject_table, self.rejects(batch), "id")
         if fail_before_cursor:
             raise CursorWriteFailed(self.workflow_key)
         write_cursor(store, self.workflow_key, {"last_loaded_id": stats["last"]})
@@ -106,8 +104,7 @@ class DocumentFeed:
         if stats["n"] == 0:
             return RunReport(0, 0, (t, k))
         staged = staging.newest_documents(batch, self.schema)
-        merged = upsert_newer(store.read(self.table, schemas.STG_DOCUMENT), staged, "object_id", ["update_ts"])
-        store.write(self.table, merged)
+        store.upsert(self.table, staged, "object_id", order=["update_ts"])
         last_ts, last_id = stats["last"]["update_ts"], stats["last"]["_id"]
         write_cursor(store, self.workflow_key,
                      {"last_loaded_ts": last_ts.isoformat(sep=" ", timespec="microseconds"),
@@ -115,6 +112,17 @@ class DocumentFeed:
         return RunReport(0, stats["n"], (last_ts, last_id))
 
 
+def stage_late_ids(feed: IdFeed, store: TableStore, source: DataFrame) -> int:
+    """Stage rows whose id lies below the cursor but that no run has read, and return their number.
+
+    Ids are given before rows become visible, so a row can appear behind the cursor.
+    """
+    cursor = int(read_cursor(store, feed.workflow_key).get("last_loaded_id", -1))
+    staged = store.read(feed.table, feed.schema).select("id")
+    late = source.where(F.col("id") <= cursor).join(staged, "id", "left_anti").select(*source.columns)
+    return store.upsert(feed.table, feed.stage(late), "id")
+
+
 def catch_up(feed, store: TableStore, source: DataFrame) -> list[RunReport]:
     """Run a feed until a run loads nothing; the final empty run is reported too."""
     reports = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -22,6 +22,14 @@ LEDGER_KEY = ["courier_id", "settlement_year", "settlement_month"]
 EPOCH = dt.date(1970, 1, 1)
 
 
+def settlement_month() -> Column:
+    return F.date_format("settlement_date", "yyyy-MM")
+
+
+def ledger_month() -> Column:
+    return F.format_string("%04d-%02d", "settlement_year", "settlement_month")
+
+
 def order_sums(facts: DataFrame) -> DataFrame:
     """Per order: fact lines, total, bonus paid and granted."""
     return facts.groupBy("order_key").agg(
@@ -162,8 +170,3 @@ def courier_ledger_as_written(dim_couriers: DataFrame, dim_orders: DataFrame, fa
         (F.col("d_tips") * rows).alias("tips"),
         F.col("d_rate_sum").alias("rate_sum"), "deliveries")
     return _ledger_columns(g)
-
-
-def merge_ledger(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Rewrite the courier-months ``fresh`` recomputes; keep every other ledger row."""
-    return upsert(ledger, fresh, LEDGER_KEY)

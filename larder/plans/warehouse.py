@@ -1,9 +1,11 @@
 """The whole warehouse refresh over a table store, layer by layer.
 
 Staging loads advance their cursors; the detail layer is rebuilt from the
-staged tables and upserted, keeping the stored surrogate id of every known
-business key and numbering new keys after the greatest id; the settlement
+staged tables, each table computed once, keeping the stored surrogate id of every
+known business key and numbering new keys after the greatest id; the settlement
 mart is refreshed from its high-water date on and the courier ledger merged.
+Only rows that are new or differ are written, and of the marts only the months
+that hold such rows. What a refresh sets aside is stored with its reason.
 Running the refresh again on the same input changes no table and no id.
 """
 
@@ -11,15 +13,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators.merge import assign_ids, upsert, upsert_newer
+from larder.operators.merge import assign_ids, changed_rows, upsert
 from larder.operators.quality import check_unique
 from larder.operators.store import TableStore
 from larder.plans import loads, marts, staging
 from larder.plans.detail import DetailLayer
+from larder.plans.rejects import all_rejects
 from larder.sources.raw import Feeds
 
 log = logging.getLogger(__name__)
@@ -58,10 +61,21 @@ class _StoredStaged:
         self.deliveries = store.read("stg_deliveries", schemas.STG_DELIVERIES)
 
 
+# Surrogate ids, which say nothing about whether a row has changed.
+SURROGATES = {"dm_products": ["restaurant_id"], "dm_orders": ["restaurant_id", "timestamp_id", "user_id", "courier_id"],
+              "fct_product_sales": ["product_id", "order_id"]}
+STAGED_KEYS = {"stg_ranks": "id", "stg_bonus_users": "id", "stg_events": "id", "stg_restaurants": "object_id", "stg_users": "object_id",
+               "stg_orders": "object_id", "stg_api_restaurants": "restaurant_id", "stg_couriers": "courier_id",
+               "stg_deliveries": "delivery_id"}
+TABLE_KEYS = {**STAGED_KEYS, **KEYS, "dm_settlement_report": marts.SETTLEMENT_KEY, "dm_courier_ledger": marts.LEDGER_KEY}
+REJECTS = "warehouse_rejects"
+
+
 class Warehouse:
     def __init__(self, store: TableStore, batch_limits: dict | None = None):
         self.store = store
         self.limits = batch_limits or {}
+        self.before: dict[str, str | None] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, SCHEMAS[name])
@@ -70,24 +84,22 @@ class Warehouse:
 
     def stage(self, feeds: Feeds) -> None:
         lim = self.limits.get
+        events = loads.events_feed(lim("events", loads.EVENTS_BATCH))
         for feed, source in [
             (loads.ranks_feed(lim("ranks", loads.RANKS_BATCH)), feeds.loyalty_ranks),
             (loads.bonus_users_feed(lim("bonus_users", loads.BONUS_USERS_BATCH)), feeds.loyalty_users),
-            (loads.events_feed(lim("events", loads.EVENTS_BATCH)), feeds.bonus_outbox),
+            (events, feeds.bonus_outbox),
             (loads.restaurants_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.restaurant_docs),
             (loads.users_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.user_docs),
             (loads.orders_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.order_docs),
         ]:
             loads.catch_up(feed, self.store, source)
+        loads.stage_late_ids(events, self.store, feeds.bonus_outbox)
         pages = feeds.api_pages
-        for name, fresh, key in [
-            ("stg_api_restaurants", staging.stage_api_restaurants(pages), "restaurant_id"),
-            ("stg_couriers", staging.stage_api_couriers(pages), "courier_id"),
-            ("stg_deliveries", staging.stage_deliveries(pages), "delivery_id"),
-        ]:
-            self._write_if_changed(name, upsert_newer(self.table(name), fresh, key, ["update_ts"]))
-        quarantine = staging.page_quarantine(pages)
-        self._write_if_changed("stg_page_quarantine", quarantine, schema=quarantine.schema)
+        for name, newest in [("stg_api_restaurants", staging.stage_api_restaurants(pages)),
+                             ("stg_couriers", staging.stage_api_couriers(pages)),
+                             ("stg_deliveries", staging.stage_deliveries(pages))]:
+            self._merge(name, newest)
         for row in loads.sync_states(pages).collect():
             loads.write_cursor(self.store, row["workflow_key"],
                                {"last_updated": row["last_updated"].isoformat(sep=" "),
@@ -100,36 +112,38 @@ class Warehouse:
         return assign_ids(rows, key, existing)
 
     def detail(self, require_courier: bool = True) -> DetailLayer:
+        """Compute every detail table once, later ones from the rows written for earlier ones."""
         layer = DetailLayer(_StoredStaged(self.store), ids=self._stored_ids, require_courier=require_courier)
-        for name, df in [
-            ("dm_users", layer.dim_users), ("dm_restaurants", layer.dim_restaurants),
-            ("dm_timestamps", layer.dim_timestamps), ("dm_couriers", layer.dim_couriers),
-            ("dm_deliveries", layer.dim_deliveries), ("dm_products", layer.dim_products),
-            ("dm_orders", layer.dim_orders), ("fct_product_sales", layer.fact_product_sales),
-        ]:
-            merged = upsert(self.table(name), df, KEYS[name])
-            if "id" in df.columns:
-                check_unique(merged, "id", name)
-            self._write_if_changed(name, merged)
+        for name, part in [("dm_users", "dim_users"), ("dm_restaurants", "dim_restaurants"), ("dm_timestamps", "dim_timestamps"),
+                           ("dm_couriers", "dim_couriers"), ("dm_deliveries", "dim_deliveries"), ("dm_products", "dim_products"),
+                           (None, "order_checks"), ("dm_orders", "dim_orders"), (None, "payment_lines"),
+                           ("fct_product_sales", "fact_product_sales")]:
+            rows = self.store.snapshot(f"refreshed/{part}", getattr(layer, part))
+            setattr(layer, part, rows)
+            if name:
+                self._merge(name, rows)
+            if "id" in rows.columns:
+                check_unique(self.table(name), "id", name)
         return layer
 
     # --- marts -----------------------------------------------------------------
 
-    def marts(self) -> None:
-        restaurants, orders = self.table("dm_restaurants"), self.table("dm_orders")
-        facts = self.table("fct_product_sales")
-        settlement = marts.settlement_since_high_water(self.table("dm_settlement_report"),
-                                                       restaurants, orders, facts)
-        self._write_if_changed("dm_settlement_report", settlement)
-        ledger = marts.courier_ledger(self.table("dm_couriers"), orders, facts, self.table("dm_deliveries"))
-        self._write_if_changed("dm_courier_ledger", marts.merge_ledger(self.table("dm_courier_ledger"), ledger))
+    def marts(self, layer: DetailLayer) -> None:
+        settled = self.table("dm_settlement_report").agg(F.max("settlement_date")).first()[0] or marts.EPOCH
+        self._merge_months("dm_settlement_report", marts.settlement_report(
+            layer.dim_restaurants, layer.dim_orders, layer.fact_product_sales, since=settled), marts.settlement_month())
+        self._merge_months("dm_courier_ledger", marts.courier_ledger(
+            layer.dim_couriers, layer.dim_orders, layer.fact_product_sales, layer.dim_deliveries), marts.ledger_month())
 
     # --- all layers ------------------------------------------------------------
 
     def refresh(self, feeds: Feeds) -> DataFrame:
+        """Run every layer and return the row count of every table."""
+        self.before = {name: self.store.current(name) for name in SCHEMAS}
         self.stage(feeds)
-        self.detail()
-        self.marts()
+        layer = self.detail()
+        self.marts(layer)
+        self.store_rejects(feeds, layer)
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -141,14 +155,53 @@ class Warehouse:
             counts.append((name, n))
         return self.store.spark.createDataFrame(counts, "table_name string, rows long")
 
-    def _write_if_changed(self, name: str, df: DataFrame, schema=None) -> None:
-        """Write a new snapshot only when the rows differ from the current one."""
-        current = self.store.read(name, schema or SCHEMAS[name])
-        fresh = df.select(*current.columns) if current.columns else df
-        if self.store.exists(name):
-            same = (fresh.exceptAll(current).limit(1).count() == 0
-                    and current.exceptAll(fresh).limit(1).count() == 0)
-            if same:
-                return
-        self.store.write(name, fresh)
-        log.info("wrote %s", name)
+    def load_metrics(self) -> DataFrame:
+        """Rows that the last refresh inserted into each table and changed in it, from its state before and after.
+
+        A row that several batches touched counts once. ``warning`` marks tables that nothing was loaded into.
+        """
+        counts = []
+        for name in STAGED_TABLES + DETAIL_TABLES + MART_TABLES:
+            inserted = updated = 0
+            if self.before.get(name) != self.store.current(name):
+                old = self.store.read_state(self.before[name], SCHEMAS[name])
+                changes = changed_rows(old, self.table(name), TABLE_KEYS[name], ignore=["id", *SURROGATES.get(name, [])]
+                                       if name in DETAIL_TABLES else ())
+                inserted, updated = changes.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
+            if not inserted + updated:
+                log.warning("nothing new was loaded into %s", name)
+            counts.append((name, inserted, updated, not inserted + updated))
+        return self.store.spark.createDataFrame(
+            counts, "table_name string, rows_inserted long, rows_updated long, warning boolean")
+
+    def store_rejects(self, feeds: Feeds, layer: DetailLayer) -> None:
+        """Replace the stored rejects by those of this refresh, and log how many there are for each reason."""
+        fresh = self.store.snapshot("refreshed/rejects", all_rejects(feeds.loyalty_ranks, feeds.api_pages, layer))
+        schema = "table_name string, row_key string, reason string"
+        old = self.store.read(REJECTS, schema)
+        if not self.store.exists(REJECTS) or not fresh.exceptAll(old).isEmpty() or not old.exceptAll(fresh).isEmpty():
+            self.store.write(REJECTS, fresh)
+        for r in fresh.groupBy("table_name", "reason").count().orderBy("table_name", "reason").collect():
+            log.info("%s: %d rows set aside as %s", r["table_name"], r["count"], r["reason"])
+
+    def rejects(self) -> DataFrame:
+        return self.store.read(REJECTS)
+
+    def _merge(self, name: str, fresh: DataFrame) -> None:
+        """Upsert the rows of ``fresh`` that are new or differ from the stored ones."""
+        fresh = fresh.select(*schemas.columns(SCHEMAS[name]))
+        rows = self.store.upsert(name, changed_rows(self.table(name), fresh, TABLE_KEYS[name]).drop("_new"), TABLE_KEYS[name])
+        log.info("wrote %d rows of %s", rows, name)
+
+    def _merge_months(self, name: str, fresh: DataFrame, month: Column) -> None:
+        """Merge recomputed mart rows, rewriting only the months in which a row is new or differs."""
+        merge_months(self.store, name, SCHEMAS[name], fresh, TABLE_KEYS[name], month)
+
+
+def merge_months(store: TableStore, name: str, schema, fresh: DataFrame, key: list[str], month: Column) -> list[str]:
+    """Upsert ``fresh`` into a table that is stored by month; files of months without a change stay. Returns the others."""
+    fresh = store.snapshot(f"refreshed/{name}", fresh.select(*schemas.columns(schema)))
+    current = store.read(name, schema)
+    changed = changed_rows(current, fresh, key).select(month.cast("string").alias("_month")).distinct()
+    merged = upsert(current, fresh, key).withColumn("_month", month.cast("string")).join(changed, "_month", "left_semi")
+    return store.write_months(name, merged.drop("_month"), month)

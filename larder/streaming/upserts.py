@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions import json as J
-from larder.operators.merge import last_write_wins, upsert, upsert_newer
+from larder.operators.merge import last_write_wins, upsert_newer
 from larder.operators.store import TableStore
 from larder.plans import marts, staging
 from larder.plans.detail import DetailLayer, fact_columns
@@ -61,7 +61,7 @@ def events_upsert(store: TableStore) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, _epoch: int) -> None:
         rows = last_write_wins(staging.stage_events(batch.select(*schemas.columns(schemas.BONUS_OUTBOX))), "id",
                                [F.desc("event_ts"), F.desc("event_type"), F.desc("event_value")])
-        store.write("stg_events", upsert(store.read("stg_events", schemas.STG_EVENTS), rows, "id"))
+        store.upsert("stg_events", rows, "id")
     return handle
 
 
@@ -69,8 +69,7 @@ def documents_upsert(store: TableStore, table: str, schema) -> Callable[[DataFra
     """Newest version per ``_id`` of the batch, replacing a stored row only when newer."""
     def handle(batch: DataFrame, _epoch: int) -> None:
         newest = staging.newest_documents(batch.select(*schemas.columns(schema)), schema)
-        merged = upsert_newer(store.read(table, schemas.STG_DOCUMENT), newest, "object_id", ["update_ts"])
-        store.write(table, merged)
+        store.upsert(table, newest, "object_id", order=["update_ts"])
     return handle
 
 
@@ -89,11 +88,8 @@ def delivery_pages_upsert(store: TableStore) -> Callable[[DataFrame, int], None]
         newest = last_write_wins(records, "delivery_id", pages.newest_record_order()).select(
             "delivery_id", J.canonical_variant_json(F.col("record")).alias("delivery_data"),
             F.col("fetched_at").alias("update_ts"), "page_id", F.col("position").cast("int").alias("position"))
-        stored = store.read(DELIVERY_RECORDS, DELIVERY_RECORDS_SCHEMA)
-        store.write(DELIVERY_RECORDS, upsert_newer(stored, newest, "delivery_id",
-                                                   ["update_ts", "page_id", "position"]))
-        bad = staging.page_quarantine(raw, "deliveries")
-        store.write("stg_page_quarantine", upsert(store.read("stg_page_quarantine", bad.schema), bad, "page_id"))
+        store.upsert(DELIVERY_RECORDS, newest, "delivery_id", order=["update_ts", "page_id", "position"])
+        store.upsert("stg_page_quarantine", staging.page_quarantine(raw, "deliveries"), "page_id")
     return handle
 
 
