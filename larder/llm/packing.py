@@ -39,8 +39,11 @@ def special_tokens(rank_file: str) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
+_Batches = Iterator[pa.RecordBatch]
+
+
 def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str = "doc_id", text: str = "text",
-               capacity: int = CAPACITY, extra: list[str] | None = None) -> DataFrame:
+               capacity: int = CAPACITY, extra: list[str] | None = None, pack_too: bool = False) -> DataFrame:
     """Token ids of every row's text, followed by ``end_token``, in pieces of at most ``capacity``.
 
     ``rank_file`` lists a byte-level vocabulary (base64 piece and rank per line); its
@@ -50,13 +53,16 @@ def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str
     before it), ``length`` and ``tokens`` (its ids, 4 little-endian bytes each).
     A null text counts as empty and gives one piece, the end token. Repeated rows
     give pieces each; null ids stay null.
+
+    With ``pack_too`` each task packs its pieces at once, as ``pack`` does. No tokens move
+    then, and a sequence or two of each partition stay unfilled.
     """
     keep = [doc_id, *(extra or [])]
     special = special_tokens(rank_file)
     with open(rank_file, "rb") as lines, open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as whole:
         files = documents.sparkSession.sparkContext.broadcast((lines.read(), whole.read()))  # bounded by the vocabulary
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: _Batches) -> _Batches:
         import tiktoken
         ranks, whole = files.value
 
@@ -90,7 +96,10 @@ def cut_pieces(documents: DataFrame, rank_file: str, end_token: int, doc_id: str
     source = documents.select(*[documents[c] for c in keep], documents[text].cast("string").alias("__text"))
     schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(
         "piece int, start long, length long, tokens binary").fields)
-    return in_small_batches(source).mapInArrow(run, schema)
+    if pack_too:
+        at = len(keep) + 2
+        return in_small_batches(source).mapInArrow(lambda batches: _place(cut(batches), at, capacity, OPEN_SEQUENCES), _placed(schema))
+    return in_small_batches(source).mapInArrow(cut, schema)
 
 
 class OpenSequences:
@@ -127,33 +136,32 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-def pack(pieces: DataFrame, tasks: int | None = None, length: str = "length", capacity: int = CAPACITY,
+def _place(batches: _Batches, length: int, capacity: int, open_sequences: int) -> _Batches:
+    """The batches of one task with two more columns, the sequence and offset of each piece."""
+    from pyspark import TaskContext
+    base = TaskContext.get().partitionId() << 40
+    sequences = OpenSequences(capacity, open_sequences)
+    for batch in batches:
+        placed = np.array([sequences.place(n) for n in batch.column(length).to_pylist()], np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
+                                         names=[*batch.schema.names, "sequence_id", "offset"])
+
+
+def _placed(pieces: StructType) -> StructType:
+    return StructType([*pieces.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+
+
+def pack(pieces: DataFrame, tasks: int, length: str = "length", capacity: int = CAPACITY,
          open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there; other columns pass through.
 
     Offsets of a sequence leave no gap from 0 on. Lengths lie between 1 and
     ``capacity``. Every task packs its own sequences, so the result is whole
-    whichever attempt of a task counts. Pieces are dealt evenly to ``tasks`` tasks;
-    without that number they are packed where they are, which moves no tokens and
-    leaves one more sequence or two unfilled for each partition.
+    whichever attempt of a task counts.
     """
-    if {"sequence_id", "offset"} & set(pieces.columns):
-        pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset")
     at = pieces.columns.index(length)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        base = TaskContext.get().partitionId() << 40
-        sequences = OpenSequences(capacity, open_sequences)
-        for batch in batches:
-            placed = np.array([sequences.place(n) for n in batch.column(at).to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
-                names=[*batch.schema.names, "sequence_id", "offset"])
-
-    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
-                         StructField("offset", LongType())])
-    return (pieces.repartition(tasks) if tasks else pieces).mapInArrow(run, schema)
+    return pieces.repartition(tasks).mapInArrow(lambda batches: _place(batches, at, capacity, open_sequences), _placed(pieces.schema))
 
 
 def packing_tasks(documents: DataFrame) -> int:

@@ -202,5 +202,6 @@ def map_blocks(df: DataFrame, text: str, keep: list[str], schema: str,
                     + [v if isinstance(v := values[c], pa.Array) else pa.array(v, kind)
                        for c, kind in kinds.items()],
                     names=[*keep, *kinds])
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return in_small_batches(source).mapInArrow(run, StructType(kept.fields + added.fields))
