@@ -71,8 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Documents are packed where they lie, so their tokens never move. A null text is
     an end token alone; repeated rows are packed each.
     """
-    pieces = packing.cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), END_TOKEN)
-    return packing.pack(pieces)
+    return packing.cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), END_TOKEN, pack_too=True)
 
 
 STAGES = [
