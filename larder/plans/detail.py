@@ -268,23 +268,7 @@ class DetailLayer:
     @cached_property
     def payment_lines(self) -> DataFrame:
         """Every payment line of parseable bonus transactions, checked, with its first failure."""
-        events = self.staged.events if self.events_to_read is None else self.events_to_read
-        ev = (events.where(F.col("event_type") == EVENT_TYPE)
-              .select(F.col("id").alias("event_id"), J.parse_json_text(F.col("event_value")).alias("v"))
-              .where(F.col("v").isNotNull()))
-        lines = ev.select("event_id",
-                          F.try_variant_get("v", "$.order_id", "string").alias("order_key"),
-                          F.posexplode(J.array_field(F.col("v"), "$.product_payments"))
-                          .alias("position", "line"))
-        line = F.col("line")
-        typed = lines.select(
-            "event_id", F.col("position").cast("int").alias("position"), "order_key",
-            F.try_variant_get(line, "$.product_id", "string").alias("product_key"),
-            J.number_field(line, "$.price", "decimal(38,10)").alias("price_raw"),
-            F.when(J.is_integer(J.field(line, "$.quantity")),
-                   F.try_variant_get(line, "$.quantity", "int")).alias("count"),
-            F.try_variant_get(line, "$.bonus_payment", "decimal(38,10)").alias("bonus_payment_raw"),
-            F.try_variant_get(line, "$.bonus_grant", "decimal(38,10)").alias("bonus_grant_raw"))
+        typed = typed_payment_lines(self.staged.events if self.events_to_read is None else self.events_to_read)
         products = self.dim_products.select(F.col("product_id").alias("product_key"),
                                             F.col("id").alias("product_id"))
         orders = self.dim_orders.select("order_key", F.col("id").alias("order_id"))
@@ -349,6 +333,23 @@ class DetailLayer:
                 .select("delivery_id", "order_key", "courier_id", "problem"))
 
 
+def typed_payment_lines(events: DataFrame) -> DataFrame:
+    """The payment lines of all bonus transactions that are valid JSON; values of another type are null."""
+    ev = (events.where(F.col("event_type") == EVENT_TYPE)
+          .select(F.col("id").alias("event_id"), J.parse_json_text(F.col("event_value")).alias("v"))
+          .where(F.col("v").isNotNull()))
+    lines = ev.select("event_id", F.try_variant_get("v", "$.order_id", "string").alias("order_key"),
+                      F.posexplode(J.array_field(F.col("v"), "$.product_payments")).alias("position", "line"))
+    line = F.col("line")
+    return lines.select(
+        "event_id", F.col("position").cast("int").alias("position"), "order_key",
+        F.try_variant_get(line, "$.product_id", "string").alias("product_key"),
+        J.number_field(line, "$.price", "decimal(38,10)").alias("price_raw"),
+        F.when(J.is_integer(J.field(line, "$.quantity")), F.try_variant_get(line, "$.quantity", "int")).alias("count"),
+        F.try_variant_get(line, "$.bonus_payment", "decimal(38,10)").alias("bonus_payment_raw"),
+        F.try_variant_get(line, "$.bonus_grant", "decimal(38,10)").alias("bonus_grant_raw"))
+
+
 def fact_columns(lines: DataFrame) -> DataFrame:
     """Typed fact rows from checked payment lines: money rounded to cents, total = count x price."""
     price = money(F.col("price_raw"))

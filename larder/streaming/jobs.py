@@ -1,6 +1,5 @@
-"""Streaming jobs over raw feed tables: each feed is delivered to a landing
-folder in several arrivals, consumed by a checkpointed stream, stopped midway
-and restarted, and the resulting stored table is returned."""
+"""Streaming jobs: each reads the raw feed tables of a folder as streams, consumes what is
+there, and returns the table that the stream keeps current."""
 
 from __future__ import annotations
 
@@ -8,83 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import schemas
 from larder.operators.store import TableStore
-from larder.plans import staging
 from larder.session import run_dir
-from larder.sources.raw import Feeds
 from larder.streaming import upserts
 
-ARRIVALS = 4
 
-
-def _stream_in_two_sessions(spark, feed: DataFrame, key: str, schema, handle, label: str, root: str):
-    landing, checkpoint = f"{root}/landing-{label}", f"{root}/checkpoint-{label}"
-    half = ARRIVALS // 2
-    for part in range(half):
-        upserts.land(feed, landing, part, ARRIVALS, key)
-    upserts.run_available(spark, landing, schema, checkpoint, handle)
-    for part in range(half, ARRIVALS):
-        upserts.land(feed, landing, part, ARRIVALS, key)
-    upserts.run_available(spark, landing, schema, checkpoint, handle)
+def _consume(spark: SparkSession, source_dir: str, feed: str, handler) -> TableStore:
+    root = run_dir(spark, f"stream-{feed}")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    store = TableStore(spark, f"{root}/warehouse")
+    upserts.run_available(upserts.feed_stream(spark, source_dir, feed), f"{root}/checkpoint", handler(store))
+    return store
 
 
 def stream_outbox_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream-outbox")
-    store = TableStore(spark, f"{root}/warehouse")
-    feed = Feeds.read(spark, source_dir).bonus_outbox
-    _stream_in_two_sessions(spark, feed, "id", schemas.BONUS_OUTBOX, upserts.events_upsert(store), "outbox", root)
-    return TableStore(spark, store.root).read("stg_events", schemas.STG_EVENTS)
+    return _consume(spark, source_dir, "bonus_outbox", upserts.events_upsert).read("stg_events", schemas.STG_EVENTS)
 
 
 def stream_order_docs_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream-orders")
-    store = TableStore(spark, f"{root}/warehouse")
-    feed = Feeds.read(spark, source_dir).order_docs
-    handle = upserts.documents_upsert(store, "stg_orders", schemas.ORDER_DOCS)
-    _stream_in_two_sessions(spark, feed, "update_ts", schemas.ORDER_DOCS, handle, "orders", root)
-    return TableStore(spark, store.root).read("stg_orders", schemas.STG_DOCUMENT)
+    store = _consume(spark, source_dir, "order_docs", lambda s: upserts.documents_upsert(s, "stg_orders", schemas.ORDER_DOCS))
+    return store.read("stg_orders", schemas.STG_DOCUMENT)
 
 
 def stream_delivery_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream-pages")
-    store = TableStore(spark, f"{root}/warehouse")
-    feed = Feeds.read(spark, source_dir).api_pages
-    _stream_in_two_sessions(spark, feed, "page_id", schemas.API_PAGES, upserts.delivery_pages_upsert(store),
-                            "pages", root)
-    return upserts.staged_deliveries(TableStore(spark, store.root))
-
-
-def _stream_sales(spark: SparkSession, source_dir: str, with_settlement: bool) -> TableStore:
-    """Outbox, orders and API pages arrive in rounds, payments one round before their
-    orders and deliveries; after each round the fact (and the settlement) is refreshed."""
-    root = run_dir(spark, "stream-sales")
-    store = TableStore(spark, f"{root}/warehouse")
-    feeds = Feeds.read(spark, source_dir)
-    restaurants = store.snapshot("stg_restaurants", staging.stage_restaurant_docs(feeds.restaurant_docs))
-    users = store.snapshot("stg_users", staging.stage_user_docs(feeds.user_docs))
-    store.write("stg_couriers", staging.stage_api_couriers(feeds.api_pages))
-    streams = [
-        (feeds.bonus_outbox, "event_ts", schemas.BONUS_OUTBOX, upserts.events_upsert(store), "outbox"),
-        (feeds.order_docs, "update_ts", schemas.ORDER_DOCS,
-         upserts.documents_upsert(store, "stg_orders", schemas.ORDER_DOCS), "orders"),
-        (feeds.api_pages, "fetched_at", schemas.API_PAGES, upserts.delivery_pages_upsert(store), "pages"),
-    ]
-    bounds = [upserts.time_bounds(feed, stamp) for feed, stamp, *_ in streams]
-    for rnd in range(ARRIVALS + 1):
-        for i, (feed, stamp, schema, handle, label) in enumerate(streams):
-            part = rnd if i == 0 else rnd - 1
-            if 0 <= part < ARRIVALS:
-                upserts.land_in_time_order(feed, f"{root}/landing-{label}", part, ARRIVALS, stamp, bounds[i])
-                upserts.run_available(spark, f"{root}/landing-{label}", schema, f"{root}/checkpoint-{label}", handle)
-        upserts.refresh_facts(store, restaurants, users)
-        if with_settlement:
-            upserts.refresh_settlement(store, restaurants, users)
-    return store
+    store = _consume(spark, source_dir, "api_pages", upserts.deliveries_upsert)
+    return upserts.staged_records(store, "deliveries", "delivery_id", "delivery_data")
 
 
 def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return upserts.current_facts(_stream_sales(spark, source_dir, with_settlement=False))
+    sales = upserts.SalesStream(spark, source_dir, run_dir(spark, "stream-sales"))
+    sales.run()
+    return sales.facts()
 
 
 def stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _stream_sales(spark, source_dir, with_settlement=True)
-    return store.read("dm_settlement_report", schemas.DM_SETTLEMENT_REPORT)
+    sales = upserts.SalesStream(spark, source_dir, run_dir(spark, "stream-settlement"), settle=True)
+    sales.run()
+    return sales.settlement()

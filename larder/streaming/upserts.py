@@ -1,11 +1,13 @@
-"""Streaming staging loads and the streaming fact and settlement refresh.
-
-Sources are folders that receive Parquet files as feeds arrive; each query
-reads new files in micro-batches, and every micro-batch is merged into a
-stored table with an idempotent upsert, so a batch replayed after a failure
-changes nothing. The checkpoint folder records which files were consumed: a
-query stopped and started again on the same checkpoint resumes where it
-stopped, with no loss and no duplicates.
+"""Feeds read as streams, and the stored tables that each micro-batch keeps current.
+
+A feed is a Parquet table that files are added to. Every micro-batch is merged into
+stored tables by an upsert that writes the batch's rows alone, so a batch replayed
+after a failure changes nothing. The checkpoint folder records which files were
+consumed: a query started again on the same checkpoint resumes where it stopped.
+
+Payments can arrive before their order. All payment lines are therefore stored by
+product and order, and the sales fact is what these lines give with the products and
+orders known now: a line waits in the table until its order is there.
 """
 
 from __future__ import annotations
@@ -17,84 +19,73 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions import json as J
-from larder.operators.merge import last_write_wins, upsert_newer
+from larder.operators.merge import last_write_wins
 from larder.operators.store import TableStore
 from larder.plans import marts, staging
-from larder.plans.detail import DetailLayer, fact_columns
+from larder.plans.detail import DetailLayer, fact_columns, typed_payment_lines
+from larder.plans.warehouse import merge_months
 from larder.sources import pages
+from larder.sources.raw import Feeds
 
+Handler = Callable[[DataFrame, int], None]
 
-def land(df: DataFrame, landing: str, part: int, parts: int, key: str) -> None:
-    """Deliver one share of ``df`` (rows whose key hashes to ``part``) as new files."""
-    share = df.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part)
-    share.write.parquet(f"{landing}/arrival={part:04d}")
-
-
-def time_bounds(df: DataFrame, stamp: str) -> tuple:
-    row = df.agg(F.min(stamp).alias("lo"), F.max(stamp).alias("hi")).first()
-    return row["lo"], row["hi"]
+FILES_PER_BATCH = 8
+RECORDS_SCHEMA = "{key} string, {data} string, update_ts timestamp_ntz, page_id long, position int"
+LINES = "fct_payment_lines"
 
 
-def land_in_time_order(df: DataFrame, landing: str, part: int, parts: int, stamp: str, bounds: tuple) -> None:
-    """Deliver the ``part``-th of ``parts`` equal time slices of ``df`` by its stamp column."""
-    lo, hi = bounds
-    span = F.unix_micros(F.lit(hi).cast("timestamp")) - F.unix_micros(F.lit(lo).cast("timestamp")) + F.lit(1)
-    offset = F.unix_micros(F.col(stamp).cast("timestamp")) - F.unix_micros(F.lit(lo).cast("timestamp"))
-    slice_no = F.floor(offset * F.lit(parts) / span)
-    df.where(slice_no == part).write.parquet(f"{landing}/arrival={part:04d}")
+def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A raw feed as a stream of the files in its table, which may be a folder or a single file."""
+    path = f"{source_dir.rstrip('/')}/{{{name}.parquet}}"  # a pattern may stand for a single file, a path may not
+    return spark.readStream.schema(schemas.RAW[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def run_available(spark: SparkSession, landing: str, schema, checkpoint: str,
-                  handle: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:
-    """Consume every file that has landed, in micro-batches, then stop."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing).drop("arrival"))
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def run_available(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
+    """Consume everything that has arrived, in micro-batches, then stop."""
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 # --- micro-batch handlers -----------------------------------------------------
 
-def events_upsert(store: TableStore) -> Callable[[DataFrame, int], None]:
+def events_upsert(store: TableStore) -> Handler:
     """Upsert outbox events on id into ``stg_events``; of an event delivered twice in a batch the latest counts."""
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = last_write_wins(staging.stage_events(batch.select(*schemas.columns(schemas.BONUS_OUTBOX))), "id",
-                               [F.desc("event_ts"), F.desc("event_type"), F.desc("event_value")])
+        rows = last_write_wins(staging.stage_events(batch), "id", [F.desc("event_ts"), F.desc("event_type"), F.desc("event_value")])
         store.upsert("stg_events", rows, "id")
     return handle
 
 
-def documents_upsert(store: TableStore, table: str, schema) -> Callable[[DataFrame, int], None]:
+def documents_upsert(store: TableStore, table: str, schema) -> Handler:
     """Newest version per ``_id`` of the batch, replacing a stored row only when newer."""
     def handle(batch: DataFrame, _epoch: int) -> None:
-        newest = staging.newest_documents(batch.select(*schemas.columns(schema)), schema)
-        store.upsert(table, newest, "object_id", order=["update_ts"])
+        store.upsert(table, staging.newest_documents(batch, schema), "object_id", order=["update_ts"])
     return handle
 
 
-DELIVERY_RECORDS = "stg_delivery_records"
-DELIVERY_RECORDS_SCHEMA = "delivery_id string, delivery_data string, update_ts timestamp_ntz, page_id long, position int"
+def records_upsert(store: TableStore, resource: str, path: str, key: str, data: str) -> Handler:
+    """Unwrap the responses of one API resource; a stored record gives way only to one of a
+    greater (fetched_at, page_id, position)."""
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        newest = pages.newest_records(batch, resource, path, key)
+        store.upsert(f"records_{resource}", newest.select(
+            key, J.canonical_variant_json(F.col("record")).alias(data), F.col("fetched_at").alias("update_ts"), "page_id",
+            F.col("position").cast("int").alias("position")), key, order=["update_ts", "page_id", "position"])
+    return handle
 
 
-def delivery_pages_upsert(store: TableStore) -> Callable[[DataFrame, int], None]:
-    """Unwrap delivery responses; a stored record is replaced only by a newer
-    (fetched_at, page_id, position); failed and unparseable pages are quarantined."""
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        raw = batch.select(*schemas.columns(schemas.API_PAGES))
-        records = (pages.unwrap(raw, "deliveries")
-                   .withColumn("delivery_id", J.string_field(F.col("record"), "$.delivery_id"))
-                   .where(F.col("delivery_id").isNotNull()))
-        newest = last_write_wins(records, "delivery_id", pages.newest_record_order()).select(
-            "delivery_id", J.canonical_variant_json(F.col("record")).alias("delivery_data"),
-            F.col("fetched_at").alias("update_ts"), "page_id", F.col("position").cast("int").alias("position"))
-        store.upsert(DELIVERY_RECORDS, newest, "delivery_id", order=["update_ts", "page_id", "position"])
-        store.upsert("stg_page_quarantine", staging.page_quarantine(raw, "deliveries"), "page_id")
+def deliveries_upsert(store: TableStore) -> Handler:
+    """Keep delivery records current and set failed and unreadable responses aside."""
+    records = records_upsert(store, "deliveries", "$.delivery_id", "delivery_id", "delivery_data")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        records(batch, epoch)
+        store.upsert("stg_page_quarantine", staging.page_quarantine(batch, "deliveries"), "page_id")
     return handle
 
 
-def staged_deliveries(store: TableStore) -> DataFrame:
-    return store.read(DELIVERY_RECORDS, DELIVERY_RECORDS_SCHEMA).select("delivery_id", "delivery_data", "update_ts")
+def staged_records(store: TableStore, resource: str, key: str, data: str) -> DataFrame:
+    return store.read(f"records_{resource}", RECORDS_SCHEMA.format(key=key, data=data)).select(key, data, "update_ts")
 
 
 # --- facts and settlement kept current ---------------------------------------------
@@ -107,55 +98,74 @@ class StoredStaged:
         self.users = users
         self.orders = store.read("stg_orders", schemas.STG_DOCUMENT)
         self.events = store.read("stg_events", schemas.STG_EVENTS)
-        self.couriers = store.read("stg_couriers", schemas.STG_COURIERS)
-        self.deliveries = staged_deliveries(store)
-
-
-PENDING = "fct_pending_events"
-WINNERS = "fct_winning_lines"
-
-
-def refresh_facts(store: TableStore, restaurants: DataFrame, users: DataFrame) -> None:
-    """Turn newly staged events, and events with lines still waiting for their order
-    or product, into fact lines; lines replace stored ones only with a greater
-    (event id, position); lines still unresolved stay pending for the next batch."""
-    staged = StoredStaged(store, restaurants, users)
-    seen = store.read("fct_seen_events", "id long")
-    pending = store.read(PENDING, "id long")
-    new_events = staged.events.join(seen, "id", "left_anti")
-    full = DetailLayer(staged)
-    loaded_orders = full.dim_orders.select("order_key")
-    loaded_products = full.dim_products.select(F.col("product_id").alias("product_key"))
-    stored_all = store.read(WINNERS, full.winning_lines.schema)
-    # stored lines whose order or product no longer resolves go back to waiting
-    stale = (stored_all.join(loaded_orders, "order_key", "left_anti")
-             .unionByName(stored_all.join(loaded_products, "product_key", "left_anti"))
-             .select(F.col("event_id").alias("id")))
-    stored = (stored_all.join(loaded_orders, "order_key", "left_semi")
-              .join(loaded_products, "product_key", "left_semi"))
-    todo = staged.events.join(new_events.select("id").unionByName(pending).unionByName(stale), "id", "left_semi")
-    layer = DetailLayer(staged, events_to_read=todo)
-    incoming = layer.winning_lines
-    merged = upsert_newer(stored, incoming, ["product_key", "order_key"], ["event_id", "position"])
-    waiting = (layer.fact_orphans.where(F.col("reason").isin("no_product", "no_order"))
-               .select(F.col("event_id").alias("id")).distinct())
-    merged = merged.checkpoint(eager=True)
-    waiting = waiting.checkpoint(eager=True)
-    store.write(WINNERS, merged)
-    store.write(PENDING, waiting)
-    store.write("fct_seen_events", staged.events.select("id"))
-
-
-def current_facts(store: TableStore) -> DataFrame:
-    return fact_columns(store.read(WINNERS))
-
-
-def refresh_settlement(store: TableStore, restaurants: DataFrame, users: DataFrame) -> None:
-    """Recompute the settlement from the mart's latest day on and merge it."""
-    staged = StoredStaged(store, restaurants, users)
-    layer = DetailLayer(staged)
-    facts = current_facts(store)
-    # the fact's dimension ids come from the same hashing, so they join directly
-    mart = store.read("dm_settlement_report", schemas.DM_SETTLEMENT_REPORT)
-    store.write("dm_settlement_report",
-                marts.settlement_since_high_water(mart, layer.dim_restaurants, layer.dim_orders, facts))
+        self.couriers = staged_records(store, "couriers", "courier_id", "courier_data")
+        self.deliveries = staged_records(store, "deliveries", "delivery_id", "delivery_data")
+
+
+def lines_upsert(store: TableStore) -> Handler:
+    """Store the usable payment lines of a batch of events; per product and order the greatest
+    (event id, position) wins, in whatever order the events arrive."""
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        usable = typed_payment_lines(batch).where("product_key IS NOT NULL AND order_key IS NOT NULL AND price_raw IS NOT NULL AND count IS NOT NULL")
+        key, order = ["product_key", "order_key"], ["event_id", "position"]
+        store.upsert(LINES, last_write_wins(usable, key, [F.desc(c) for c in order]), key, order=order)
+    return handle
+
+
+def current_facts(store: TableStore, layer: DetailLayer) -> DataFrame:
+    """The sales fact: stored lines whose product and order are known by now."""
+    products = layer.dim_products.select(F.col("product_id").alias("product_key"), F.col("id").alias("product_id"))
+    orders = layer.dim_orders.select("order_key", F.col("id").alias("order_id"))
+    return fact_columns(store.read(LINES).join(products, "product_key").join(orders, "order_key"))
+
+
+class SalesStream:
+    """Outbox, orders and API responses as one stream with one checkpoint.
+
+    Each micro-batch stages its rows and stores its payment lines; what the sales fact
+    holds follows from them. With ``settle`` the settlement mart is then recomputed from its
+    latest day on.
+    """
+
+    FEEDS = ("bonus_outbox", "order_docs", "api_pages")
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, settle: bool = False):
+        self.spark, self.source_dir, self.root, self.settle = spark, source_dir, root, settle
+        self.store = TableStore(spark, f"{root}/warehouse")
+        feeds = Feeds.read(spark, source_dir)
+        self.restaurants = self.store.snapshot("restaurants", staging.stage_restaurant_docs(feeds.restaurant_docs))
+        self.users = self.store.snapshot("users", staging.stage_user_docs(feeds.user_docs))
+        self.handlers = {
+            "bonus_outbox": [events_upsert(self.store), lines_upsert(self.store)],
+            "order_docs": [documents_upsert(self.store, "stg_orders", schemas.ORDER_DOCS)],
+            "api_pages": [records_upsert(self.store, "couriers", "$._id", "courier_id", "courier_data"), deliveries_upsert(self.store)],
+        }
+
+    def run(self, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Consume what has arrived since the last run, then stop."""
+        whole = None
+        for name in self.FEEDS:
+            rows = feed_stream(self.spark, self.source_dir, name, files_per_batch)
+            rows = rows.select(*[(F.struct("*") if feed == name else F.lit(None).cast(schemas.RAW[feed])).alias(feed) for feed in self.FEEDS])
+            whole = rows if whole is None else whole.union(rows)
+        run_available(whole, f"{self.root}/checkpoint", self._handle)
+
+    def _handle(self, batch: DataFrame, epoch: int) -> None:
+        for name, handlers in self.handlers.items():
+            rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+            for handle in handlers:
+                handle(rows, epoch)
+        if self.settle:
+            layer = self.layer()
+            settled = self.settlement().agg(F.max("settlement_date")).first()[0] or marts.EPOCH
+            report = marts.settlement_report(layer.dim_restaurants, layer.dim_orders, current_facts(self.store, layer), since=settled)
+            merge_months(self.store, "dm_settlement_report", schemas.DM_SETTLEMENT_REPORT, report, marts.SETTLEMENT_KEY, marts.settlement_month())
+
+    def layer(self) -> DetailLayer:
+        return DetailLayer(StoredStaged(self.store, self.restaurants, self.users))
+
+    def facts(self) -> DataFrame:
+        return current_facts(self.store, self.layer())
+
+    def settlement(self) -> DataFrame:
+        return self.store.read("dm_settlement_report", schemas.DM_SETTLEMENT_REPORT)

@@ -5,6 +5,7 @@ from conftest import data_dir
 from larder import jobs, schemas
 from larder.operators.store import TableStore
 from larder.session import run_dir
+from larder.sources.raw import Feeds
 from larder.streaming import upserts
 
 
@@ -38,3 +39,37 @@ def test_event_delivered_twice_in_a_batch_is_stored_once(spark):
         upserts.events_upsert(store)(batch, epoch)
     stored = store.read("stg_events", schemas.STG_EVENTS).select("id", "event_value").collect()
     assert sorted(map(tuple, stored)) == [(1, "new"), (2, "same")]
+
+
+def test_payments_wait_for_their_orders_across_a_restart(spark, tmp_path):
+    """Imitated arrivals: all payments first, then, after a restart, orders and deliveries in several files."""
+    source, where = data_dir("sf0.001"), str(tmp_path)
+    feeds = Feeds.read(spark, source)
+    for name in ("restaurant_docs", "user_docs"):
+        feeds.table(name).write.parquet(f"{where}/{name}.parquet")
+    arrive = lambda name, rows, files: rows.repartition(files).write.mode("append").parquet(f"{where}/{name}.parquet")
+    arrive("bonus_outbox", feeds.bonus_outbox, 2)
+    arrive("order_docs", feeds.order_docs.limit(0), 1)
+    arrive("api_pages", feeds.api_pages.limit(0), 1)
+    root = run_dir(spark, "test-sales")
+    first = upserts.SalesStream(spark, where, root)
+    first.run(files_per_batch=1)
+    assert first.facts().count() == 0
+    arrive("order_docs", feeds.order_docs, 3)
+    arrive("api_pages", feeds.api_pages, 2)
+    second = upserts.SalesStream(spark, where, root)  # knows only what is stored
+    second.run(files_per_batch=2)
+    assert normalise(second.facts().collect()) == normalise(jobs.fact_product_sales(spark, source).collect())
+    before = second.store.current(upserts.LINES)
+    second.run()
+    assert second.store.current(upserts.LINES) == before
+
+
+def test_settlement_stream_over_whole_feeds_equals_the_report(spark):
+    source = data_dir("sf0.001")
+    assert normalise(jobs.stream_settlement(spark, source).collect()) == normalise(jobs.settlement_report(spark, source).collect())
+
+
+def test_delivery_stream_equals_batch(spark):
+    source = data_dir("sf0.001")
+    assert normalise(jobs.stream_delivery_pages(spark, source).collect()) == normalise(jobs.stage_deliveries(spark, source).collect())
