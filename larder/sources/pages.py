@@ -77,34 +77,34 @@ def _chosen_pages(pages: DataFrame, group: list[str]) -> DataFrame:
                            [F.col("fetched_at").desc(), F.col("page_id").desc()])
 
 
-def _read_prefix(pages: DataFrame, group: list[str], page_size: int, stop_on_short: bool) -> DataFrame:
-    """Pages a sequential reader would read: offsets 0, size, 2*size, ... until the first
-    missing or empty page (and, with ``stop_on_short``, after the first short page)."""
+def _read_windows(pages: DataFrame, group: list[str], page_size: int) -> DataFrame:
+    """Pages a sequential reader would read of each group: offsets 0, size, 2*size, ... until the
+    first missing or empty page, and no further than the first short one."""
     counted = (pages.withColumn("records", J.page_records(F.col("parsed")))
                .withColumn("n_records", F.size("records"))
                .where((F.col("page_offset") % page_size == 0) & (F.col("n_records") > 0))
                .withColumn("n", (F.col("page_offset") / page_size).cast("long")))
     w = Window.partitionBy(*group).orderBy("n")
-    counted = counted.withColumn("rn", F.row_number().over(w) - 1)
-    if stop_on_short:
-        short = (F.col("n_records") < F.col("page_limit")).cast("int")
-        earlier_short = F.coalesce(
-            F.sum(short).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        counted = counted.withColumn("earlier_short", earlier_short)
-        keep = (F.col("n") == F.col("rn")) & (F.col("earlier_short") == 0)
-    else:
-        keep = F.col("n") == F.col("rn")
-    return counted.where(keep)
+    short = (F.col("n_records") < F.col("page_limit")).cast("int")
+    earlier_short = F.coalesce(F.sum(short).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (counted.withColumns({"rn": F.row_number().over(w) - 1, "earlier_short": earlier_short})
+            .where((F.col("n") == F.col("rn")) & (F.col("earlier_short") == 0)))
 
 
 def read_paged(api_pages: DataFrame, resource: str = "couriers", page_size: int = PAGE_SIZE) -> DataFrame:
     """A whole id-sorted resource read page by page from offset 0 until the first empty page.
 
-    Columns: ``position`` (offset + index in page), ``_id``, ``name``; duplicates kept.
+    Columns: ``position`` (offset + index in page), ``_id``, ``name``; duplicates kept. The end
+    is found from page numbers alone: it is the least number without records that follows
+    one with records, or 0. So pages stay spread over all tasks.
     """
-    pages = _chosen_pages(parsed_pages(api_pages, resource).withColumn("_g", F.lit(resource)), ["_g"])
-    read = _read_prefix(pages, ["_g"], page_size, stop_on_short=False)
-    rows = read.select("page_offset", F.posexplode("records").alias("idx", "record"))
+    number = (F.col("page_offset") / page_size).cast("long")
+    filled = (_chosen_pages(parsed_pages(api_pages, resource), [])
+              .select("page_offset", J.page_records(F.col("parsed")).alias("records"))
+              .where((F.col("page_offset") % page_size == 0) & (F.size("records") > 0)).withColumn("n", number))
+    start = api_pages.sparkSession.range(1).select(F.col("id").alias("n"))
+    ends = filled.select((F.col("n") + 1).alias("n")).union(start).join(filled.select("n"), "n", "left_anti").agg(F.min("n"))
+    rows = filled.where(F.col("n") < ends.scalar()).select("page_offset", F.posexplode("records").alias("idx", "record"))
     return rows.select(
         (F.col("page_offset") + F.col("idx")).cast("long").alias("position"),
         F.try_variant_get("record", "$._id", "string").alias("_id"),
@@ -120,7 +120,7 @@ def read_delivery_windows(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> D
     Columns: window, page columns, ``position`` within the page and ``record``.
     """
     pages = _chosen_pages(parsed_pages(api_pages, "deliveries"), WINDOW)
-    read = _read_prefix(pages, WINDOW, page_size, stop_on_short=True)
+    read = _read_windows(pages, WINDOW, page_size)
     return read.select(*WINDOW, "page_offset", "page_id", "fetched_at",
                        F.posexplode("records").alias("position", "record"))
 

@@ -1,5 +1,7 @@
 """Physical plans of the lazy jobs: no Python UDF, no pairing of all rows, filters pushed."""
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -12,9 +14,9 @@ LAZY = ["stage_order_docs", "stage_deliveries", "unwrap_pages", "bad_payloads",
         "fact_product_sales", "fact_orphans", "fact_line_conflicts", "delivery_reconciliation",
         "settlement_report", "settlement_report_any_courier", "courier_ledger", "courier_ledger_as_written",
         "upsert", "scan_after_id", "scan_after_ts", "record_sync"]
-# Windows without a partition key run only over bounded inputs: one page of couriers,
-# one row per calendar day, or the pages of a single API resource.
-BOUNDED_SINGLE_PARTITION = {"page_by_offset", "late_orders_unsettled", "read_paged"}
+# Windows without a partition key run only over bounded inputs: one page of couriers, or
+# one row per calendar day.
+BOUNDED_SINGLE_PARTITION = {"page_by_offset", "late_orders_unsettled"}
 
 
 def plan(df) -> str:
@@ -50,3 +52,12 @@ def test_marts_scan_orders_twice_at_most(spark, name):
     """Once for the sales lines' orders and once for the orders that are summed up."""
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert text.count("final_status:string") <= 2
+
+
+def test_no_page_body_passes_through_one_task(spark):
+    """Only the page number that ends the reading is found in one task."""
+    text = plan(jobs.read_paged(spark, data_dir("sf0.001")))
+    assert "Window [row_number() windowspecdefinition(page_offset" in re.sub(r"#\d+L?", "", text)
+    for line in text.splitlines():
+        if "SinglePartition" in line:
+            assert "parsed" not in line and "records" not in line and "body" not in line
