@@ -209,15 +209,26 @@ def _alike_beside_hub(nodes: DataFrame, percent: int, steps: Steps) -> DataFrame
     one, the far one, is not. So c exceeds w / (100 + percent) of the other node, and
     (w - (100 - percent) h) / 100 of the far one. With all differences in one order,
     the first common one then stands among the first of both, and enough must follow it.
+
+    If the hub itself has an edit, all others differ from it alike there. Such usual
+    differences come last in the order, so that they alone make no pairs.
     """
     spare = (100 - percent) * F.size("set_b")
+    found = steps.keep(nodes.select(
+        "a", "b", "root", (F.col("root") != F.col("hub_root")).alias("far"), spare.alias("spare"),
+        F.array_sort(F.array_except("set_a", "set_b")).alias("more"), F.array_sort(F.array_except("set_b", "set_a")).alias("less")))
+
+    # More than a hundredth of a hub's nodes have a usual difference, so a hub has a hundred times as many as one node at most.
+    sizes = found.groupBy("b").agg(F.count("*").alias("size"))
+    usual = (found.select("b", F.explode(F.concat("more", "less")).alias("shingle")).groupBy("b", "shingle").agg(F.count("*").alias("n"))
+             .join(sizes, "b").where((F.col("n") > 1) & (100 * F.col("n") > F.col("size")))
+             .groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("usual")))
+    rare_first = lambda kind: F.concat(F.array_except(kind, "usual"), F.array_intersect("usual", kind))
     differences = steps.keep(
-        nodes.withColumns({"more": F.array_sort(F.array_except("set_a", "set_b")),
-                           "less": F.array_sort(F.array_except("set_b", "set_a"))})
-        .select("a", "b", "root", (F.col("root") != F.col("hub_root")).alias("far"), spare.alias("spare"),
-                F.size("more").alias("more"), F.size("less").alias("less"),
+        found.join(usual, "b", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+        .select("a", "b", "root", "far", "spare", F.size("more").alias("more"), F.size("less").alias("less"),
                 (100 * F.size("less") + percent * F.size("more")).alias("weight"),
-                F.concat("more", "less").alias("shingles")))
+                F.concat(rare_first("more"), rare_first("less")).alias("shingles")))
 
     def spread(rows: DataFrame, common: Column) -> DataFrame:
         """A row for each of the first differences, if more than ``common`` of them are shared."""
