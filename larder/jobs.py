@@ -380,6 +380,44 @@ def loyalty_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
                   d.staged.events, d.dim_orders, d.fact_product_sales)
 
 
+def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.amounts import order_amount_reconciliation as report
+    return report(_detail(spark, source_dir), Feeds.read(spark, source_dir).order_docs)
+
+
+def menu_price_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.amounts import menu_price_deviations as report
+    d = _detail(spark, source_dir)
+    return report(d.dim_orders, d.fact_product_sales, Feeds.read(spark, source_dir).restaurant_docs)
+
+
+def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The margin by month, from both marts over one order dimension and one sales fact."""
+    from larder.plans.amounts import monthly_margin as report
+    d = _detail(spark, source_dir)
+    return report(marts.settlement_report(d.dim_restaurants, d.dim_orders, d.fact_product_sales),
+                  marts.courier_ledger(d.dim_couriers, d.dim_orders, d.fact_product_sales, d.dim_deliveries))
+
+
+def settlement_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the streamed settlement still owes for days that it settled before all their rows had arrived."""
+    from larder.plans.amounts import settlement_adjustments as report
+    d = _detail(spark, source_dir)
+    due = marts.settlement_report(d.dim_restaurants, d.dim_orders, d.fact_product_sales)
+    return report(stream_settlement(spark, source_dir), due, d.dim_restaurants)
+
+
+def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    from larder.plans.service import restaurant_scorecard as report
+    return report(_detail(spark, source_dir))
+
+
+def delivery_backfill_plan(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2022, 9, 1),
+                           last: dt.date = dt.date(2023, 2, 28)) -> DataFrame:
+    from larder.plans.service import delivery_backfill_plan as report
+    return report(Feeds.read(spark, source_dir).api_pages, _detail(spark, source_dir), first, last)
+
+
 def late_orders_unsettled(spark: SparkSession, source_dir: str) -> DataFrame:
     from larder.plans.reports import late_orders_unsettled as report
     return report(_detail(spark, source_dir), Feeds.read(spark, source_dir))

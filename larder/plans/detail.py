@@ -154,11 +154,15 @@ class DetailLayer:
             "object_id", "order_key", status, "date", "restaurant_key", "user_key")
 
     @cached_property
-    def dim_timestamps(self) -> DataFrame:
+    def final_orders(self) -> DataFrame:
+        """Staged orders that are closed or cancelled and have a readable time ``ts``."""
         final = self._order_docs.where(F.col("order_status").isin(*FINAL_STATUSES)
                                        & (F.length("date") > 0))
-        ts = final.select(parse_iso_wall_clock(F.col("date")).alias("ts")).where("ts IS NOT NULL")
-        rows = ts.distinct().select(
+        return final.withColumn("ts", parse_iso_wall_clock(F.col("date"))).where("ts IS NOT NULL")
+
+    @cached_property
+    def dim_timestamps(self) -> DataFrame:
+        rows = self.final_orders.select("ts").distinct().select(
             "ts", F.year("ts").alias("year"), F.month("ts").alias("month"),
             F.dayofmonth("ts").alias("day"), time_of_day(F.col("ts")).alias("time"),
             F.to_date("ts").alias("date"))

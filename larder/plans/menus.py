@@ -11,6 +11,14 @@ from larder.plans.detail import VALID_FOREVER
 from larder.plans.staging import DOCUMENT_START
 
 
+def menu_versions(restaurant_docs: DataFrame) -> DataFrame:
+    """Each restaurant's menus: ``version`` counts them, ``next_ts`` is when the next one came (null for the last)."""
+    in_time = Window.partitionBy("restaurant_key").orderBy("update_ts")
+    return (restaurant_docs.where((F.col("update_ts") > F.lit(DOCUMENT_START).cast("timestamp_ntz")) & (F.size("menu") > 0))
+            .select(F.col("_id").alias("restaurant_key"), "update_ts", "menu").dropDuplicates(["restaurant_key", "update_ts"])
+            .withColumns({"version": F.row_number().over(in_time), "next_ts": F.lead("update_ts").over(in_time)}))
+
+
 def menu_price_history(restaurant_docs: DataFrame) -> DataFrame:
     """One row per restaurant, product and unbroken run of menu versions with the same name and price.
 
@@ -20,11 +28,8 @@ def menu_price_history(restaurant_docs: DataFrame) -> DataFrame:
     menu count as never written. Prices lose their fraction, as in the product dimension.
     """
     forever = F.lit(VALID_FOREVER).cast("timestamp_ntz")
-    in_time = Window.partitionBy("restaurant_key").orderBy("update_ts")
-    versions = (restaurant_docs.where((F.col("update_ts") > F.lit(DOCUMENT_START).cast("timestamp_ntz"))
-                                      & (F.length("_id") > 0) & (F.size("menu") > 0))
-                .select(F.col("_id").alias("restaurant_key"), "update_ts", "menu").dropDuplicates(["restaurant_key", "update_ts"])
-                .withColumns({"version": F.row_number().over(in_time), "next_ts": F.coalesce(F.lead("update_ts").over(in_time), forever)}))
+    versions = (menu_versions(restaurant_docs).where(F.length("restaurant_key") > 0)
+                .withColumn("next_ts", F.coalesce("next_ts", forever)))
     items = versions.select("restaurant_key", "version", "update_ts", "next_ts", F.posexplode("menu").alias("position", "item"))
     listed = last_write_wins(items.select(
         "restaurant_key", "version", "update_ts", "next_ts", "position", F.coalesce("item._id", F.lit("")).alias("product_id"),

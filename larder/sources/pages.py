@@ -125,6 +125,21 @@ def read_delivery_windows(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> D
                        F.posexplode("records").alias("position", "record"))
 
 
+def window_progress(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """How far each restaurant-day window can be read without a gap.
+
+    ``next_offset`` is the first offset without a successful page, and ``complete`` tells
+    whether an empty or short page comes before it. Windows without a first page have no row.
+    """
+    is_last = F.size(J.page_records(F.col("parsed"))) < F.greatest("page_limit", F.lit(1))
+    sizes = (parsed_pages(api_pages, "deliveries").where(F.col("page_offset") % page_size == 0)
+             .select(*WINDOW, "page_offset", "page_id", "fetched_at", is_last.alias("is_last")))
+    w = Window.partitionBy(*WINDOW).orderBy("page_offset")
+    in_order = _chosen_pages(sizes, WINDOW).withColumn("expected", (F.row_number().over(w) - 1) * page_size)
+    return (in_order.where(F.col("page_offset") == F.col("expected")).groupBy(*WINDOW)
+            .agg((F.max("page_offset") + page_size).alias("next_offset"), F.max("is_last").alias("complete")))
+
+
 def read_paged_per_key(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     records = read_delivery_windows(api_pages, page_size)
     return records.select(*WINDOW, "page_offset", F.col("position").cast("int").alias("position"),
