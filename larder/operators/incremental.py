@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -20,6 +20,7 @@ from larder.operators.merge import upsert
 from larder.operators.store import TableStore
 
 CURSORS = "cursors"
+RUNS = "load_runs"  # the cursor that each run left, kept for monitoring
 
 
 def _all_cursors(store: TableStore) -> dict[str, dict]:
@@ -48,6 +49,58 @@ def write_cursor(store: TableStore, workflow_key: str, settings: dict) -> None:
     _all_cursors(store)[workflow_key] = json.loads(text)
 
 
+def write_run_cursors(store: TableStore, workflow_key: str, runs: list[dict]) -> None:
+    """Store the cursor after each of several runs that have just been staged; the last one is in force."""
+    rows = [(workflow_key, json.dumps(settings, sort_keys=True, default=str)) for settings in runs]
+    store.upsert(RUNS, store.spark.createDataFrame(rows, schemas.CURSORS).coalesce(1), ["workflow_key", "workflow_settings"])
+    write_cursor(store, workflow_key, runs[-1])
+
+
+def after_ts(source: DataFrame, cursor_ts: dt.datetime, cursor_id: str,
+             ts_col: str = "update_ts", id_col: str = "_id") -> DataFrame:
+    """Rows after a (ts, id) cursor: ts > t, or ts = t and id > k (byte order)."""
+    t = F.lit(cursor_ts).cast("timestamp_ntz")
+    return source.where((F.col(ts_col) > t) | ((F.col(ts_col) == t) & (F.col(id_col) > F.lit(cursor_id))))
+
+
+class OrderedRows:
+    """Rows written once in the order of some columns, from which any stretch can be read alone.
+
+    A row's position is its place in its file after all rows of earlier files, so numbering
+    takes no further shuffle. With ``distinct``, rows equal in these columns count once.
+    """
+
+    def __init__(self, store: TableStore, name: str, rows: DataFrame, order: list[str], distinct: bool = False):
+        ranged = rows.repartitionByRange(*order)
+        ranged = ranged.dropDuplicates(order) if distinct else ranged
+        self.rows = store.snapshot(name, ranged.select(*rows.columns).sortWithinPartitions(*order))
+        self.order = order
+        files = self.rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(F.struct(*order)).alias("first")).collect()
+        self.files, self.count = [], 0  # name, first position and end of every file
+        for f in sorted(files, key=lambda f: tuple(f["first"])):
+            self.files.append((f["file"], self.count, self.count + f["rows"]))
+            self.count += f["rows"]
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """Rows at the positions from ``start`` to before ``end``, with their ``_position``; other files aren't read."""
+        files = [f for f in self.files if f[1] < end and f[2] > start]
+        offsets = self.rows.sparkSession.createDataFrame(files, "_file string, _offset long, _end long")
+        name = F.col("_metadata.file_name")
+        rows = self.rows.where(name.isin([f[0] for f in files])).select(
+            "*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        placed = rows.join(F.broadcast(offsets), "_file").withColumn("_position", F.col("_offset") + F.col("_row"))
+        return placed.where(F.col("_position").between(start, end - 1)).select(*self.rows.columns, "_position")
+
+    def ends(self, size: int | None) -> list[tuple[int, Row]]:
+        """The stretches of ``size`` rows each (the last may be shorter): where each ends, and its last row's order columns."""
+        if not self.count:
+            return []
+        last = F.col("_position") == self.count - 1
+        found = self.between(0, self.count).where(last if size is None else last | (F.col("_position") % size == size - 1))
+        return sorted((r["_position"] + 1, r) for r in found.select("_position", *self.order).collect())
+
+
 def scan_after_id(source: DataFrame, cursor: int, limit: int | None, id_col: str = "id") -> DataFrame:
     """Rows with id above ``cursor``, the ``limit`` smallest ids, ascending."""
     after = source.where(F.col(id_col) > F.lit(cursor))
@@ -59,13 +112,11 @@ def scan_after_ts(source: DataFrame, cursor_ts: dt.datetime, cursor_id: str, lim
                   ts_col: str = "update_ts", id_col: str = "_id") -> DataFrame:
     """The first ``limit`` distinct (ts, id) rows after the cursor in (ts, id) order.
 
-    A row is after the cursor when ts > t, or ts = t and id > k (byte order).
     Rows equal in (ts, id) are copies and count once. The bounded key set is
     chosen first on the two key columns, then the full rows are fetched by a
     semi-join against it.
     """
-    t = F.lit(cursor_ts).cast("timestamp_ntz")
-    after = source.where((F.col(ts_col) > t) | ((F.col(ts_col) == t) & (F.col(id_col) > F.lit(cursor_id))))
+    after = after_ts(source, cursor_ts, cursor_id, ts_col, id_col)
     keys = after.select(ts_col, id_col).distinct().orderBy(F.col(ts_col).asc(), F.col(id_col).asc())
     if limit is None:
         return after.dropDuplicates([ts_col, id_col]).orderBy(ts_col, id_col)

@@ -1,5 +1,7 @@
 """Batched, resumable loads give the rows of one full load."""
 
+import os
+
 import pytest
 
 from compare import normalise
@@ -26,6 +28,16 @@ def test_small_document_batches_lose_no_tied_row(spark, store):
     assert sum(r.rows for r in reports) == visible.select("_id", "update_ts").distinct().count()
 
 
+def test_runs_of_documents_share_one_search_and_few_writes(spark, store, monkeypatch):
+    feeds = Feeds.read(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(loads, "ROWS_PER_WRITE", 150)  # four runs of 37 rows
+    reports = loads.catch_up(loads.orders_feed(limit=37), store, feeds.order_docs)
+    assert len(reports) > 9 and len(os.listdir(f"{store.root}/stg_orders_batch".removeprefix("file:"))) == 2
+    assert store.read("load_runs").count() == len(reports) - 1
+    staged = store.read("stg_orders", schemas.STG_DOCUMENT).collect()
+    assert normalise(staged) == normalise(jobs.stage_order_docs(spark, data_dir("sf0.001")).collect())
+
+
 def test_outbox_runs_and_final_empty_run(spark):
     runs = jobs.outbox_catch_up(spark, data_dir("sf0.001"), limit=50).collect()
     n = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox.count()
