@@ -38,6 +38,13 @@ def test_runs_of_documents_share_one_search_and_few_writes(spark, store, monkeyp
     assert normalise(staged) == normalise(jobs.stage_order_docs(spark, data_dir("sf0.001")).collect())
 
 
+def test_cursor_after_many_runs_of_a_relational_feed(spark, store):
+    outbox = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox
+    loads.catch_up(loads.events_feed(limit=20), store, outbox)
+    assert len(os.listdir(f"{store.root}/stg_events_batch".removeprefix("file:"))) == 2
+    assert loads.cursor_states(store).first().last_loaded_id == str(outbox.agg({"id": "max"}).first()[0])
+
+
 def test_outbox_runs_and_final_empty_run(spark):
     runs = jobs.outbox_catch_up(spark, data_dir("sf0.001"), limit=50).collect()
     n = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox.count()
