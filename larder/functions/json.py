@@ -9,6 +9,8 @@ number from a numeric string, which ``from_json`` cannot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,27 +54,39 @@ def canonical_variant_json(v: Column) -> Column:
 _END = "end of text"
 
 
-def _parsed_alone(text: Column) -> tuple[Column, Column]:
-    """The text parsed as an element of a list, and whether it is exactly one JSON value.
+def _parsed_alone(text: Column, give: Callable[[Column, Column], Column]) -> Column:
+    """What ``give`` makes of the text parsed as an element of a list, and of whether it is exactly one JSON value.
 
     The parser stops after the first complete value, so a text is parsed in a list
-    that a marker closes: the marker comes second only after exactly one value.
+    that a marker closes: the marker comes second only after exactly one value. The
+    list is bound to a lambda variable, as each mention of the expression would parse anew.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    alone = ((F.try_variant_get(parsed, "$[1]", "string") == _END)
-             & F.try_variant_get(parsed, "$[2]", "string").isNull())
-    return parsed, F.coalesce(alone, F.lit(False))
+    def judge(parsed: Column) -> Column:
+        alone = ((F.try_variant_get(parsed, "$[1]", "string") == _END)
+                 & F.try_variant_get(parsed, "$[2]", "string").isNull())
+        return give(parsed, F.coalesce(alone, F.lit(False)))
+
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.transform(F.array(whole), judge)[0]
 
 
 def parse_json_text(text: Column) -> Column:
     """VARIANT of ``text`` when the whole text is one JSON value, else null."""
-    parsed, alone = _parsed_alone(text)
-    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    return _parsed_alone(text, lambda parsed, alone: F.when(alone, F.try_variant_get(parsed, "$[0]", "variant")))
 
 
 def is_json_text(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value (``null`` included)."""
-    return _parsed_alone(text)[1]
+    return _parsed_alone(text, lambda parsed, alone: alone)
+
+
+def once(value: Column) -> Column:
+    """``value`` as a generated column, computed once per row.
+
+    A filter on a plain column moves below it and repeats its expression at every use, which
+    costs a dozen parses per row where the expression parses a text. Filters stay above a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def field(v: Column, path: str) -> Column:

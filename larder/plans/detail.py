@@ -145,7 +145,8 @@ class DetailLayer:
     # --- orders and time ------------------------------------------------------
 
     @cached_property
-    def _order_docs(self) -> DataFrame:
+    def order_docs(self) -> DataFrame:
+        """What the time and order dimensions read of every staged order."""
         status = F.upper(F.coalesce("final_status", F.lit(""))).alias("order_status")
         # Staged straight from the feeds, these columns need no detour through JSON.
         fields = getattr(self.staged, "order_fields", None)
@@ -156,8 +157,8 @@ class DetailLayer:
     @cached_property
     def final_orders(self) -> DataFrame:
         """Staged orders that are closed or cancelled and have a readable time ``ts``."""
-        final = self._order_docs.where(F.col("order_status").isin(*FINAL_STATUSES)
-                                       & (F.length("date") > 0))
+        final = self.order_docs.where(F.col("order_status").isin(*FINAL_STATUSES)
+                                      & (F.length("date") > 0))
         return final.withColumn("ts", parse_iso_wall_clock(F.col("date"))).where("ts IS NOT NULL")
 
     @cached_property
@@ -189,7 +190,7 @@ class DetailLayer:
             ("bad_rate", ~J.is_number(J.field(r, "$.rate"))),
         ]
         return (self.staged.deliveries
-                .select("delivery_id", F.try_parse_json("delivery_data").alias("r"))
+                .select("delivery_id", J.once(F.try_parse_json("delivery_data")).alias("r"))
                 .withColumn("reason", first_failure(rules)))
 
     @cached_property
@@ -223,7 +224,7 @@ class DetailLayer:
 
     @cached_property
     def order_checks(self) -> DataFrame:
-        o = self._order_docs
+        o = self.order_docs
         if self.orders_to_check is not None:
             o = o.join(self.orders_to_check.select("object_id"), "object_id", "left_semi")
         o = o.withColumn("order_ts", parse_second_text(F.col("date")))
@@ -340,7 +341,7 @@ class DetailLayer:
 def typed_payment_lines(events: DataFrame) -> DataFrame:
     """The payment lines of all bonus transactions that are valid JSON; values of another type are null."""
     ev = (events.where(F.col("event_type") == EVENT_TYPE)
-          .select(F.col("id").alias("event_id"), J.parse_json_text(F.col("event_value")).alias("v"))
+          .select(F.col("id").alias("event_id"), J.once(J.parse_json_text(F.col("event_value"))).alias("v"))
           .where(F.col("v").isNotNull()))
     lines = ev.select("event_id", F.try_variant_get("v", "$.order_id", "string").alias("order_key"),
                       F.posexplode(J.array_field(F.col("v"), "$.product_payments")).alias("position", "line"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ import fixture
 from larder import schemas
 from larder.operators.store import BATCHES_TO_MERGE, TableStore
 from larder.plans import marts
+from larder.plans.layers import detail_from_feeds
 from larder.plans.warehouse import Warehouse, merge_months
 from larder.session import run_dir
 from larder.sources.raw import Feeds
@@ -66,6 +68,18 @@ def test_rejects_are_replaced_on_a_rerun(spark, store):
     assert warehouse.table("dm_orders").count() + sum(w[0] == "dm_orders" for w in wanted) == warehouse.table("stg_orders").count()
 
 
+def test_a_refresh_in_small_runs_searches_each_feed_twice(spark, store):
+    Warehouse(store, {"documents": 2, "events": 2}).refresh(fixture.feeds(spark))
+    for name in ("stg_orders", "stg_users", "stg_events"):
+        assert len(os.listdir(f"{store.root}/{name}_batch".removeprefix("file:"))) == 2
+
+
+def test_rejected_records_are_parsed_once(spark):
+    rejects = detail_from_feeds(fixture.feeds(spark)).delivery_rejects
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(delivery_data") == 1
+
+
 def paths(store, name) -> set[str]:
     return {r["file_path"] for r in store.files(name).collect()}
 
