@@ -114,7 +114,8 @@ class Warehouse:
     def detail(self, require_courier: bool = True) -> DetailLayer:
         """Compute every detail table once, later ones from the rows written for earlier ones."""
         layer = DetailLayer(_StoredStaged(self.store), ids=self._stored_ids, require_courier=require_courier)
-        for name, part in [("dm_users", "dim_users"), ("dm_restaurants", "dim_restaurants"), ("dm_timestamps", "dim_timestamps"),
+        for name, part in [("dm_users", "dim_users"), ("dm_restaurants", "dim_restaurants"),
+                           (None, "order_docs"), ("dm_timestamps", "dim_timestamps"),
                            ("dm_couriers", "dim_couriers"), ("dm_deliveries", "dim_deliveries"), ("dm_products", "dim_products"),
                            (None, "order_checks"), ("dm_orders", "dim_orders"), (None, "payment_lines"),
                            ("fct_product_sales", "fact_product_sales")]:
