@@ -63,6 +63,13 @@ def after_ts(source: DataFrame, cursor_ts: dt.datetime, cursor_id: str,
     return source.where((F.col(ts_col) > t) | ((F.col(ts_col) == t) & (F.col(id_col) > F.lit(cursor_id))))
 
 
+def up_to_ts(source: DataFrame, last_ts: dt.datetime, last_id: str, ts_col: str = "update_ts", id_col: str = "_id") -> DataFrame:
+    """Rows that are not after a (ts, id) cursor."""
+    t = F.lit(last_ts).cast("timestamp_ntz")
+    beyond = (F.col(ts_col) == t) & (F.col(id_col) > F.lit(last_id))
+    return source.where((F.col(ts_col) <= t) & ~F.coalesce(beyond, F.lit(False)))
+
+
 class OrderedRows:
     """Rows written once in the order of some columns, from which any stretch can be read alone.
 

@@ -111,6 +111,14 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(about.get("paths") or about["months"].values()))
 
+    def read_keys(self, name: str, schema: T.StructType) -> DataFrame:
+        """The keys of a table that ``upsert`` writes; a key that several batches wrote may come more than once."""
+        state = self.current(name)
+        if state is None:
+            return self.read(name, schema)
+        about = json.loads(state)
+        return self.spark.read.schema(schema).parquet(*[path for _, path in about["batches"]]).select(*about["key"])
+
     def files(self, name: str) -> DataFrame:
         """Path, size and time of every file that holds rows of ``name`` now."""
         state = self.current(name) or ""

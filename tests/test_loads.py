@@ -45,6 +45,28 @@ def test_cursor_after_many_runs_of_a_relational_feed(spark, store):
     assert loads.cursor_states(store).first().last_loaded_id == str(outbox.agg({"id": "max"}).first()[0])
 
 
+def test_catching_up_orders_only_the_cursor_columns(spark, store, monkeypatch):
+    """Payloads go straight to the staged table, however many runs there are, and in few writes."""
+    feeds = Feeds.read(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(loads, "ROWS_PER_WRITE", 1)
+    for feed, source, columns in [(loads.events_feed(limit=10), feeds.bonus_outbox, ["id"]),
+                                  (loads.orders_feed(limit=10), feeds.order_docs, ["update_ts", "_id"])]:
+        assert len(loads.catch_up(feed, store, source)) > 9
+        assert spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/{feed.table}_batch").columns == columns
+        assert len(os.listdir(f"{store.root}/{feed.table}".removeprefix("file:"))) <= 5
+    staged = store.read("stg_orders", schemas.STG_DOCUMENT).collect()
+    assert normalise(staged) == normalise(jobs.stage_order_docs(spark, data_dir("sf0.001")).collect())
+
+
+def test_event_that_appears_behind_the_cursor_is_staged(spark, store):
+    outbox = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox
+    feed = loads.events_feed(limit=1000)
+    loads.catch_up(feed, store, outbox.where("id % 7 != 3"))
+    cursor = feed.cursor(store)
+    assert loads.stage_late_ids(feed, store, outbox) == outbox.where(f"id % 7 = 3 AND id <= {cursor}").count() > 0
+    assert loads.stage_late_ids(feed, store, outbox) == 0
+
+
 def test_outbox_runs_and_final_empty_run(spark):
     runs = jobs.outbox_catch_up(spark, data_dir("sf0.001"), limit=50).collect()
     n = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox.count()
