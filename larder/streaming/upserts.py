@@ -29,15 +29,19 @@ from larder.sources.raw import Feeds
 
 Handler = Callable[[DataFrame, int], None]
 
-FILES_PER_BATCH = 8
+BYTES_PER_BATCH = 1 << 30  # of each feed; every micro-batch reads stored tables, so there should be few
 RECORDS_SCHEMA = "{key} string, {data} string, update_ts timestamp_ntz, page_id long, position int"
 LINES = "fct_payment_lines"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A raw feed as a stream of the files in its table, which may be a folder or a single file."""
+def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw feed as a stream of the files in its table, which may be a folder or a single file.
+
+    A micro-batch takes ``BYTES_PER_BATCH`` of them, or ``files_per_batch`` files.
+    """
     path = f"{source_dir.rstrip('/')}/{{{name}.parquet}}"  # a pattern may stand for a single file, a path may not
-    return spark.readStream.schema(schemas.RAW[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schemas.RAW[name]).option(*size).parquet(path)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
@@ -141,7 +145,7 @@ class SalesStream:
             "api_pages": [records_upsert(self.store, "couriers", "$._id", "courier_id", "courier_data"), deliveries_upsert(self.store)],
         }
 
-    def run(self, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def run(self, files_per_batch: int | None = None) -> None:
         """Consume what has arrived since the last run, then stop."""
         whole = None
         for name in self.FEEDS:

@@ -73,3 +73,13 @@ def test_settlement_stream_over_whole_feeds_equals_the_report(spark):
 def test_delivery_stream_equals_batch(spark):
     source = data_dir("sf0.001")
     assert normalise(jobs.stream_delivery_pages(spark, source).collect()) == normalise(jobs.stage_deliveries(spark, source).collect())
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    """Every micro-batch reads the stored tables, so their number follows from the data, not from its files."""
+    events = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox
+    events.repartition(20).write.parquet(f"{tmp_path}/bonus_outbox.parquet")
+    sizes = []
+    upserts.run_available(upserts.feed_stream(spark, str(tmp_path), "bonus_outbox"), f"{tmp_path}/checkpoint",
+                          lambda batch, _epoch: sizes.append(batch.count()))
+    assert sizes == [events.count()]
