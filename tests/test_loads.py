@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import normalise
 from conftest import data_dir
 from larder import jobs, schemas
 from larder.operators.store import TableStore
-from larder.plans import loads
+from larder.plans import loads, staging
 from larder.session import run_dir
 from larder.sources.raw import Feeds
 
@@ -45,26 +46,36 @@ def test_cursor_after_many_runs_of_a_relational_feed(spark, store):
     assert loads.cursor_states(store).first().last_loaded_id == str(outbox.agg({"id": "max"}).first()[0])
 
 
+def made_up_events(spark, n=200):
+    """Events invented for the tests."""
+    return spark.range(1, n + 1).select("id", F.expr("TIMESTAMP_NTZ'2023-01-01 00:00:00' + make_dt_interval(0, 0, 0, id)").alias("event_ts"),
+                                        F.lit("user_rank").alias("event_type"), F.lit("{}").alias("event_value"))
+
+
+def made_up_orders(spark):
+    """Versions of 60 orders invented for the tests, three at every moment."""
+    rows = spark.range(200).select(F.format_string("order-%02d", F.col("id") % 60).alias("_id"), F.lit("CLOSED").alias("final_status"),
+                                   F.expr("TIMESTAMP_NTZ'2023-01-01 00:00:00' + make_dt_interval(0, 0, 0, id div 3)").alias("update_ts"))
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ORDER_DOCS])
+
+
 def test_catching_up_orders_only_the_cursor_columns(spark, store, monkeypatch):
     """Payloads go straight to the staged table, however many runs there are, and in few writes."""
-    feeds = Feeds.read(spark, data_dir("sf0.001"))
+    events, orders = made_up_events(spark), made_up_orders(spark)
     monkeypatch.setattr(loads, "ROWS_PER_WRITE", 1)
-    for feed, source, columns in [(loads.events_feed(limit=10), feeds.bonus_outbox, ["id"]),
-                                  (loads.orders_feed(limit=10), feeds.order_docs, ["update_ts", "_id"])]:
-        assert len(loads.catch_up(feed, store, source)) > 9
+    for feed, source, columns in [(loads.events_feed(limit=10), events, ["id"]), (loads.orders_feed(limit=10), orders, ["update_ts", "_id"])]:
+        assert [r.rows for r in loads.catch_up(feed, store, source)] == [10] * 20 + [0]
         assert spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/{feed.table}_batch").columns == columns
-        assert len(os.listdir(f"{store.root}/{feed.table}".removeprefix("file:"))) <= 5
-    staged = store.read("stg_orders", schemas.STG_DOCUMENT).collect()
-    assert normalise(staged) == normalise(jobs.stage_order_docs(spark, data_dir("sf0.001")).collect())
+        assert len(os.listdir(f"{store.root}/{feed.table}".removeprefix("file:"))) == loads.WRITES
+    assert normalise(store.read("stg_events", schemas.STG_EVENTS).collect()) == normalise(events.collect())
+    assert normalise(store.read("stg_orders", schemas.STG_DOCUMENT).collect()) == normalise(staging.stage_order_docs(orders).collect())
 
 
 def test_event_that_appears_behind_the_cursor_is_staged(spark, store):
-    outbox = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox
-    feed = loads.events_feed(limit=1000)
-    loads.catch_up(feed, store, outbox.where("id % 7 != 3"))
-    cursor = feed.cursor(store)
-    assert loads.stage_late_ids(feed, store, outbox) == outbox.where(f"id % 7 = 3 AND id <= {cursor}").count() > 0
-    assert loads.stage_late_ids(feed, store, outbox) == 0
+    events, feed = made_up_events(spark), loads.events_feed()
+    loads.catch_up(feed, store, events.where("id % 7 != 3"))
+    assert loads.stage_late_ids(feed, store, events) == events.where("id % 7 = 3 AND id < 200").count()
+    assert loads.stage_late_ids(feed, store, events) == 0
 
 
 def test_outbox_runs_and_final_empty_run(spark):

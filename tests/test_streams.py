@@ -77,7 +77,8 @@ def test_delivery_stream_equals_batch(spark):
 
 def test_many_small_files_make_one_batch(spark, tmp_path):
     """Every micro-batch reads the stored tables, so their number follows from the data, not from its files."""
-    events = Feeds.read(spark, data_dir("sf0.001")).bonus_outbox
+    events = spark.sql("""SELECT id, TIMESTAMP_NTZ'2023-01-01 10:00:00' AS event_ts, 'user_rank' AS event_type, '{}' AS event_value
+                          FROM range(200)""")  # made up for the test
     events.repartition(20).write.parquet(f"{tmp_path}/bonus_outbox.parquet")
     sizes = []
     upserts.run_available(upserts.feed_stream(spark, str(tmp_path), "bonus_outbox"), f"{tmp_path}/checkpoint",
