@@ -328,12 +328,14 @@ def warehouse_refresh_second_run(spark: SparkSession, source_dir: str) -> DataFr
     """Two refreshes of the same feeds: rows of every table after each, and whether its stored files stayed the same."""
     from larder.operators.store import TableStore
     from larder.plans.warehouse import SCHEMAS, Warehouse
+    from larder.session import together
     store, feeds, rows, files = _store(spark, "warehouse-twice"), Feeds.read(spark, source_dir), [], []
     for _ in range(2):
         store = TableStore(spark, store.root)  # knows only what is stored
         rows.append({r["table_name"]: r["rows"] for r in Warehouse(store).refresh(feeds).collect()})
-        files.append({name: (store.current(name), store.files(name).agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))).first()) for name in SCHEMAS})
+        seen = [store.files(name).agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+            "file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))) for name in SCHEMAS]
+        files.append({name: (store.current(name), found) for name, found in zip(SCHEMAS, together(spark, [s.first for s in seen]))})
     return spark.createDataFrame([(name, rows[0][name], rows[1][name], files[0][name] == files[1][name]) for name in rows[0]],
                                  "table_name string, rows_first long, rows_second long, snapshot_unchanged boolean")
 

@@ -35,24 +35,26 @@ def _all_cursors(store: TableStore) -> dict[str, dict]:
 
 def read_cursor(store: TableStore, workflow_key: str) -> dict:
     """Settings of a workflow key, or an empty dict when it has none yet."""
-    return dict(_all_cursors(store).get(workflow_key, {}))
+    with store.lock:
+        return dict(_all_cursors(store).get(workflow_key, {}))
 
 
 def write_cursor(store: TableStore, workflow_key: str, settings: dict) -> None:
     """Upsert one workflow key's settings into the cursor table."""
-    spark = store.spark
     text = json.dumps(settings, sort_keys=True, default=str)
-    if _all_cursors(store).get(workflow_key) == json.loads(text):
-        return
-    batch = spark.createDataFrame([(workflow_key, text)], schemas.CURSORS)
-    store.write(CURSORS, upsert(store.read(CURSORS, schemas.CURSORS), batch, "workflow_key"))
-    _all_cursors(store)[workflow_key] = json.loads(text)
+    with store.lock:
+        if _all_cursors(store).get(workflow_key) == json.loads(text):
+            return
+        batch = store.spark.createDataFrame([(workflow_key, text)], schemas.CURSORS)
+        store.write(CURSORS, upsert(store.read(CURSORS, schemas.CURSORS), batch, "workflow_key"))
+        _all_cursors(store)[workflow_key] = json.loads(text)
 
 
 def write_run_cursors(store: TableStore, workflow_key: str, runs: list[dict]) -> None:
     """Store the cursor after each of several runs that have just been staged; the last one is in force."""
     rows = [(workflow_key, json.dumps(settings, sort_keys=True, default=str)) for settings in runs]
-    store.upsert(RUNS, store.spark.createDataFrame(rows, schemas.CURSORS).coalesce(1), ["workflow_key", "workflow_settings"])
+    with store.lock:
+        store.upsert(RUNS, store.spark.createDataFrame(rows, schemas.CURSORS).coalesce(1), ["workflow_key", "workflow_settings"])
     write_cursor(store, workflow_key, runs[-1])
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, str | None] = {}
+        self.lock = threading.RLock()  # for tables that several loads change at the same time
 
     def _pointer(self, name: str) -> str:
         return f"{self.root}/_current/{name}"

@@ -7,11 +7,13 @@ mart is refreshed from its high-water date on and the courier ledger merged.
 Only rows that are new or differ are written, and of the marts only the months
 that hold such rows. What a refresh sets aside is stored with its reason.
 Running the refresh again on the same input changes no table and no id.
+Steps that don't need each other's rows run at the same time.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from larder.operators.store import TableStore
 from larder.plans import loads, marts, staging
 from larder.plans.detail import DetailLayer
 from larder.plans.rejects import all_rejects
+from larder.session import together
 from larder.sources.raw import Feeds
 
 log = logging.getLogger(__name__)
@@ -84,27 +87,27 @@ class Warehouse:
 
     def stage(self, feeds: Feeds) -> None:
         lim = self.limits.get
-        events = loads.events_feed(lim("events", loads.EVENTS_BATCH))
-        for feed, source in [
-            (loads.ranks_feed(lim("ranks", loads.RANKS_BATCH)), feeds.loyalty_ranks),
-            (loads.bonus_users_feed(lim("bonus_users", loads.BONUS_USERS_BATCH)), feeds.loyalty_users),
-            (events, feeds.bonus_outbox),
-            (loads.restaurants_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.restaurant_docs),
-            (loads.users_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.user_docs),
-            (loads.orders_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.order_docs),
-        ]:
-            loads.catch_up(feed, self.store, source)
-        loads.stage_late_ids(events, self.store, feeds.bonus_outbox)
         pages = feeds.api_pages
-        for name, newest in [("stg_api_restaurants", staging.stage_api_restaurants(pages)),
-                             ("stg_couriers", staging.stage_api_couriers(pages)),
-                             ("stg_deliveries", staging.stage_deliveries(pages))]:
-            self._merge(name, newest)
+        together(self.store.spark, [
+            partial(self._merge, "stg_deliveries", staging.stage_deliveries(pages)),
+            *[partial(loads.catch_up, feed, self.store, source) for feed, source in [
+                (loads.orders_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.order_docs),
+                (loads.users_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.user_docs),
+                (loads.restaurants_feed(lim("documents", loads.DOCUMENTS_BATCH)), feeds.restaurant_docs),
+                (loads.bonus_users_feed(lim("bonus_users", loads.BONUS_USERS_BATCH)), feeds.loyalty_users),
+                (loads.ranks_feed(lim("ranks", loads.RANKS_BATCH)), feeds.loyalty_ranks)]],
+            partial(self._stage_events, loads.events_feed(lim("events", loads.EVENTS_BATCH)), feeds.bonus_outbox),
+            partial(self._merge, "stg_couriers", staging.stage_api_couriers(pages)),
+            partial(self._merge, "stg_api_restaurants", staging.stage_api_restaurants(pages))])
         for row in loads.sync_states(pages).collect():
             loads.write_cursor(self.store, row["workflow_key"],
                                {"last_updated": row["last_updated"].isoformat(sep=" "),
                                 "last_restaurant_id": row["last_restaurant_id"]})
 
+    def _stage_events(self, feed: loads.IdFeed, outbox: DataFrame) -> None:
+        loads.catch_up(feed, self.store, outbox)
+        loads.stage_late_ids(feed, self.store, outbox)
+
     # --- detail ----------------------------------------------------------------
 
     def _stored_ids(self, rows: DataFrame, key: str, dim: str) -> DataFrame:
@@ -114,27 +117,33 @@ class Warehouse:
     def detail(self, require_courier: bool = True) -> DetailLayer:
         """Compute every detail table once, later ones from the rows written for earlier ones."""
         layer = DetailLayer(_StoredStaged(self.store), ids=self._stored_ids, require_courier=require_courier)
-        for name, part in [("dm_users", "dim_users"), ("dm_restaurants", "dim_restaurants"),
-                           (None, "order_docs"), ("dm_timestamps", "dim_timestamps"),
-                           ("dm_couriers", "dim_couriers"), ("dm_deliveries", "dim_deliveries"), ("dm_products", "dim_products"),
-                           (None, "order_checks"), ("dm_orders", "dim_orders"), (None, "payment_lines"),
-                           ("fct_product_sales", "fact_product_sales")]:
+        steps = lambda *chains: together(self.store.spark, [partial(self._compute, layer, chain) for chain in chains])
+        steps([(None, "order_docs"), ("dm_timestamps", "dim_timestamps")], [("dm_deliveries", "dim_deliveries")],
+              [("dm_users", "dim_users")], [("dm_couriers", "dim_couriers")],
+              [("dm_restaurants", "dim_restaurants"), ("dm_products", "dim_products")])
+        steps([(None, "order_checks"), ("dm_orders", "dim_orders")])
+        steps([(None, "payment_lines"), ("fct_product_sales", "fact_product_sales")])
+        return layer
+
+    def _compute(self, layer: DetailLayer, parts: list[tuple[str | None, str]]) -> None:
+        """Write parts of the layer once each, in turn, and merge those that are tables into the stored ones."""
+        for name, part in parts:
             rows = self.store.snapshot(f"refreshed/{part}", getattr(layer, part))
             setattr(layer, part, rows)
             if name:
                 self._merge(name, rows)
             if "id" in rows.columns:
                 check_unique(self.table(name), "id", name)
-        return layer
 
     # --- marts -----------------------------------------------------------------
 
     def marts(self, layer: DetailLayer) -> None:
         settled = self.table("dm_settlement_report").agg(F.max("settlement_date")).first()[0] or marts.EPOCH
-        self._merge_months("dm_settlement_report", marts.settlement_report(
-            layer.dim_restaurants, layer.dim_orders, layer.fact_product_sales, since=settled), marts.settlement_month())
-        self._merge_months("dm_courier_ledger", marts.courier_ledger(
-            layer.dim_couriers, layer.dim_orders, layer.fact_product_sales, layer.dim_deliveries), marts.ledger_month())
+        together(self.store.spark, [
+            partial(self._merge_months, "dm_settlement_report", marts.settlement_report(
+                layer.dim_restaurants, layer.dim_orders, layer.fact_product_sales, since=settled), marts.settlement_month()),
+            partial(self._merge_months, "dm_courier_ledger", marts.courier_ledger(
+                layer.dim_couriers, layer.dim_orders, layer.fact_product_sales, layer.dim_deliveries), marts.ledger_month())])
 
     # --- all layers ------------------------------------------------------------
 
@@ -143,14 +152,13 @@ class Warehouse:
         self.before = {name: self.store.current(name) for name in SCHEMAS}
         self.stage(feeds)
         layer = self.detail()
-        self.marts(layer)
-        self.store_rejects(feeds, layer)
+        together(self.store.spark, [partial(self.store_rejects, feeds, layer), partial(self.marts, layer)])
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
         counts = []
-        for name in STAGED_TABLES + DETAIL_TABLES + MART_TABLES:
-            n = self.table(name).count()
+        names = STAGED_TABLES + DETAIL_TABLES + MART_TABLES
+        for name, n in zip(names, together(self.store.spark, [self.table(name).count for name in names])):
             if n == 0:
                 log.warning("table %s has no rows", name)
             counts.append((name, n))

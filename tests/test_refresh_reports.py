@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import threading
 from decimal import Decimal
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 import fixture
 from larder import schemas
+from larder.operators.incremental import read_cursor, write_cursor
 from larder.operators.store import BATCHES_TO_MERGE, TableStore
-from larder.plans import marts
+from larder.plans import loads, marts
 from larder.plans.layers import detail_from_feeds
 from larder.plans.warehouse import Warehouse, merge_months
-from larder.session import run_dir
+from larder.session import run_dir, together
 from larder.sources.raw import Feeds
 
 LATER = fixture.T0 + dt.timedelta(days=90)
@@ -74,6 +76,26 @@ def test_a_refresh_in_small_runs_searches_each_feed_twice(spark, store):
         assert len(os.listdir(f"{store.root}/{name}_batch".removeprefix("file:"))) == 2
 
 
+def test_feeds_are_staged_at_the_same_time(spark, store, monkeypatch):
+    """Each load waits until all six have begun, and all their cursors are stored."""
+    begun, catch_up = threading.Barrier(6, timeout=60), loads.catch_up
+    monkeypatch.setattr(loads, "catch_up", lambda *args: (begun.wait(), catch_up(*args)))
+    Warehouse(store).stage(fixture.feeds(spark))
+    assert loads.cursor_states(TableStore(spark, store.root)).where("last_loaded_id IS NOT NULL").count() == 6
+
+
+def test_cursors_written_at_the_same_time_are_all_kept(spark, store):
+    together(spark, [lambda n=n: write_cursor(store, f"load {n}", {"last_loaded_id": n}) for n in range(5)])
+    assert [read_cursor(TableStore(spark, store.root), f"load {n}") for n in range(5)] == [{"last_loaded_id": n} for n in range(5)]
+
+
+def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        together(spark, [lambda: 1 // 0, lambda: ended.append(spark.range(3).count())])
+    assert ended == [3]
+
+
 def test_rejected_records_are_parsed_once(spark):
     rejects = detail_from_feeds(fixture.feeds(spark)).delivery_rejects
     plan = rejects._jdf.queryExecution().optimizedPlan().toString()
