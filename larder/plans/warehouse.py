@@ -170,19 +170,23 @@ class Warehouse:
         A row that several batches touched counts once. ``warning`` marks tables that nothing was loaded into.
         """
         counts = []
-        for name in STAGED_TABLES + DETAIL_TABLES + MART_TABLES:
-            inserted = updated = 0
-            if self.before.get(name) != self.store.current(name):
-                old = self.store.read_state(self.before[name], SCHEMAS[name])
-                changes = changed_rows(old, self.table(name), TABLE_KEYS[name], ignore=["id", *SURROGATES.get(name, [])]
-                                       if name in DETAIL_TABLES else ())
-                inserted, updated = changes.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
+        names = STAGED_TABLES + DETAIL_TABLES + MART_TABLES
+        for name, (inserted, updated) in zip(names, together(self.store.spark, [partial(self._written, name) for name in names])):
             if not inserted + updated:
                 log.warning("nothing new was loaded into %s", name)
             counts.append((name, inserted, updated, not inserted + updated))
         return self.store.spark.createDataFrame(
             counts, "table_name string, rows_inserted long, rows_updated long, warning boolean")
 
+    def _written(self, name: str) -> tuple[int, int]:
+        """Rows that the last refresh inserted into a table and changed in it."""
+        if self.before.get(name) == self.store.current(name):
+            return 0, 0
+        old = self.store.read_state(self.before[name], SCHEMAS[name])
+        changes = changed_rows(old, self.table(name), TABLE_KEYS[name], ignore=["id", *SURROGATES.get(name, [])]
+                               if name in DETAIL_TABLES else ())
+        return tuple(changes.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first())
+
     def store_rejects(self, feeds: Feeds, layer: DetailLayer) -> None:
         """Replace the stored rejects by those of this refresh, and log how many there are for each reason."""
         fresh = self.store.snapshot("refreshed/rejects", all_rejects(feeds.loyalty_ranks, feeds.api_pages, layer))

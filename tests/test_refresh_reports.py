@@ -15,7 +15,7 @@ from larder.operators.incremental import read_cursor, write_cursor
 from larder.operators.store import BATCHES_TO_MERGE, TableStore
 from larder.plans import loads, marts
 from larder.plans.layers import detail_from_feeds
-from larder.plans.warehouse import Warehouse, merge_months
+from larder.plans.warehouse import SCHEMAS, Warehouse, merge_months
 from larder.session import run_dir, together
 from larder.sources.raw import Feeds
 
@@ -96,6 +96,12 @@ def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     assert ended == [3]
 
 
+def test_tables_are_compared_at_the_same_time(spark, store, monkeypatch):
+    begun = threading.Barrier(len(SCHEMAS), timeout=60)
+    monkeypatch.setattr(Warehouse, "_written", lambda self, name: (begun.wait(), 0))
+    assert Warehouse(store).load_metrics().count() == len(SCHEMAS)
+
+
 def test_rejected_records_are_parsed_once(spark):
     rejects = detail_from_feeds(fixture.feeds(spark)).delivery_rejects
     plan = rejects._jdf.queryExecution().optimizedPlan().toString()
