@@ -9,11 +9,12 @@ of their id, and applied to every text in Arrow batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from larder.llm.textblock import ALNUM_WORD, TextBlock, grams, map_blocks
 
 TRAINING_ROWS = 6000
 MIN_TEXTS = 3  # terms of fewer training texts get no weight
+ENTRIES_AT_ONCE = 1 << 18
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[0x41:0x5B] = True
 _MARK = ~ALNUM_WORD
@@ -78,23 +80,47 @@ def _byte_grams(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Examples:
-    """Training texts as rows of distinct terms; rare terms are left out."""
+    """Training texts as rows of distinct terms; rare terms are left out.
+
+    Sums go over ``ENTRIES_AT_ONCE`` terms at a time, so that fitting takes little
+    more memory than the terms themselves.
+    """
 
     def __init__(self, rows: list[np.ndarray], bits: int, known: np.ndarray | None = None):
-        lengths = np.array([len(r) for r in rows], np.int64)
-        terms = np.concatenate(rows) if len(rows) else np.zeros(0, np.int64)
-        self.known = (np.flatnonzero(np.bincount(terms, minlength=1 << bits) >= MIN_TEXTS)
-                      if known is None else known)
+        if known is None:
+            texts = np.zeros(1 << bits, np.int32)
+            for row in rows:
+                texts[row] += 1
+            known = np.flatnonzero(texts >= MIN_TEXTS)
         slot = np.full(1 << bits, -1, np.int32)
-        slot[self.known] = np.arange(len(self.known))
-        row, column = np.repeat(np.arange(len(rows)), lengths), slot[terms]
-        self.row, self.column, self.n = row[column >= 0].astype(np.int32), column[column >= 0], len(rows)
+        slot[known] = np.arange(len(known))
+        self.known, self.n = known, len(rows)
+        self.ends = np.cumsum([0, *(np.count_nonzero(slot[row] >= 0) for row in rows)])
+        self.column = np.empty(self.ends[-1], np.int32)
+        for row, start, end in zip(rows, self.ends, self.ends[1:]):
+            columns = slot[row]
+            self.column[start:end] = columns[columns >= 0]
+
+    def _parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some whole rows at a time, with the row (from the first of them) and column of each of their terms."""
+        at = 0
+        while at < self.n:
+            to = max(at + 1, int(np.searchsorted(self.ends, self.ends[at] + ENTRIES_AT_ONCE, side="right")) - 1)
+            yield (slice(at, to), np.repeat(np.arange(to - at), np.diff(self.ends[at:to + 1])),
+                   self.column[self.ends[at]:self.ends[to]].astype(np.int64))
+            at = to
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights[self.column], self.n)
+        found = np.zeros(self.n)
+        for rows, row, column in self._parts():
+            found[rows] = np.bincount(row, weights[column], rows.stop - rows.start)
+        return found
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, slopes[self.row], len(self.known))
+        found = np.zeros(len(self.known))
+        for rows, row, column in self._parts():
+            np.add.at(found, column, slopes[rows][row])
+        return found
 
 
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray,
@@ -171,13 +197,11 @@ def term_rows(sample: DataFrame, terms: Terms) -> tuple[list[np.ndarray], np.nda
         return {"terms": pa.ListArray.from_arrays(pa.array(ends), pa.array(term.astype(np.int32)))}
 
     order = ["place", "copy", "label"]
-    rows = map_blocks(sample, "text", order, "terms array<int>", compute).toArrow().sort_by([(c, "ascending") for c in order])
-    got = rows.column("terms").combine_chunks()
-    if not len(got):
-        return [], np.zeros(0)
-    got = got.chunk(0) if isinstance(got, pa.ChunkedArray) else got
-    return (np.split(got.flatten().to_numpy(), np.cumsum(got.value_lengths().to_numpy())[:-1]),
-            rows.column("label").to_numpy().astype(float))
+    found = map_blocks(sample, "text", order, "terms array<int>", compute).toArrow()
+    rows = [row for part in found.column("terms").chunks  # parts of what was received, not copies
+            for row in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1])[:len(part)]]
+    in_order = pc.sort_indices(found.select(order), [(c, "ascending") for c in order]).to_numpy()
+    return [rows[i] for i in in_order], found.column("label").to_numpy()[in_order].astype(float)
 
 
 def text_scores(block: TextBlock, terms: Terms, weights: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Trained models on held-out rows, and chat templates; all texts are made up for the tests."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import chat, quality_grades, quality_rules, toxicity
+from larder.llm import chat, quality_grades, quality_rules, text_model, toxicity
 from larder.llm.chat_template import Const, Output, TemplateError, compile_template, parse
 
 
@@ -47,6 +49,26 @@ def test_toxicity(rated):
     assert toxicity.swap_identity_terms("Women and manners") == "men and manners"
 
 
+def test_fitting_takes_little_memory_beside_the_terms():
+    r = np.random.default_rng(4)
+    rows = [np.flatnonzero(r.random(1 << 14) < 0.1).astype(np.int32) for _ in range(2000)] + [np.zeros(0, np.int32)]
+    weights, slopes = r.standard_normal(1 << 14), r.standard_normal(len(rows))
+    size = sum(row.nbytes for row in rows)
+    tracemalloc.start()
+    try:
+        examples = text_model.Examples(rows, 14)
+        scores, gradient = examples.scores(weights), examples.gradient(slopes)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 2 * size
+    assert np.allclose(scores, [weights[row].sum() for row in rows])
+    expected = np.zeros(1 << 14)
+    for row, slope in zip(rows, slopes):
+        expected[row] += slope
+    assert np.allclose(gradient, expected)
+
+
 def test_quality_models(rated):
     docs, labels = rated
     train = labels.where("doc_id % 2 = 0")
